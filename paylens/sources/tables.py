@@ -58,10 +58,11 @@ def write_table(
     ``cluster_by`` rows are range-partitioned and sorted on those columns
     before the write; ``partition_by`` makes one folder per value.
     """
+    # The observation sits above the range exchange: the sampling job that
+    # picks range bounds must not add to the count.
+    out = clustered(df, cluster_by) if cluster_by else df
     obs = Observation(f"rows_{table.replace('.', '_')}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if cluster_by:
-        out = clustered(out, cluster_by)
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,11 +84,16 @@ def overwrite_partitions(df: DataFrame, table: str, cluster_by: list[str] | None
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
+    out = df.select(*cols)
+    out = clustered(out, cluster_by) if cluster_by else out
     obs = Observation(f"rows_{table.replace('.', '_')}")
-    out = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    if cluster_by:
-        out = clustered(out, cluster_by)
-    out.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        out.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return int(obs.get.get("rows", 0))
 
 
