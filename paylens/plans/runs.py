@@ -286,6 +286,12 @@ def stream_velocity(spark: SparkSession, data_dir: str, files_per_batch: int = 1
     return replay.replay_velocity(silver, batches)
 
 
+def stream_velocity_batched(spark: SparkSession, data_dir: str, files_per_batch: int = 10) -> DataFrame:
+    """The velocity stream as run with several landing files per micro-batch
+    (10 in production, 5 in staging)."""
+    return stream_velocity(spark, data_dir, files_per_batch)
+
+
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_velocity(spark, data_dir).where(F.col("is_suspicious"))
 
