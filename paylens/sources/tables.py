@@ -176,9 +176,28 @@ def export_csv_chunks(df: DataFrame, landing_dir: str, rows_per_file: int = 100)
     )
 
 
+# Stands in for a quoted empty cell while reading an export, so that an
+# empty string and NULL (an empty unquoted cell) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_export(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
-    """Reads files written by ``export_csv_chunks`` back under ``schema``."""
-    return spark.read.options(**CSV_EXPORT_OPTIONS).option("multiLine", "true").schema(schema).csv(landing_dir)
+    """Reads files written by ``export_csv_chunks`` back under ``schema``:
+    an empty unquoted cell is NULL, a quoted empty cell an empty string."""
+    raw = (
+        spark.read.options(**CSV_EXPORT_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
+        .schema(schema)
+        .csv(landing_dir)
+    )
+    fixed = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string"
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*fixed)
 
 
 def change_feed(
