@@ -170,3 +170,33 @@ def masking_collisions(clean_raw: DataFrame, salt: str | None = None) -> DataFra
         F.count(F.lit(1)).alias("n_ids"),
     )
     return grouped.where(F.col("n_ids") >= F.lit(2))
+
+
+def redelivered_files(raw: DataFrame, content_cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """Landing files delivered more than once under different names.
+
+    Each file gets an order-independent fingerprint: its row count and two
+    sums of 64-bit row hashes over ``content_cols`` (summed as decimals, so
+    they never overflow). Files with equal fingerprints hold the same rows
+    as multisets. One aggregation per file, then one per fingerprint; only
+    groups of two or more files are kept, listed in landing order.
+    """
+    cols = [F.col(c) for c in content_cols]
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("fp1"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("fp2"),
+        F.min("file_time").alias("file_time"),
+    )
+    groups = per_file.groupBy("n_rows", "fp1", "fp2").agg(
+        F.array_sort(F.collect_list(F.struct("file_time", "source_file"))).alias("deliveries"),
+        F.count(F.lit(1)).alias("n_deliveries"),
+    )
+    return groups.where(F.col("n_deliveries") >= F.lit(2)).select(
+        F.col("deliveries")[0]["source_file"].alias("first_file"),
+        F.col("deliveries")[0]["file_time"].alias("first_time"),
+        F.transform(F.slice("deliveries", 2, F.size("deliveries")), lambda d: d["source_file"]).alias("repeat_files"),
+        F.element_at("deliveries", -1)["file_time"].alias("last_time"),
+        "n_rows",
+        "n_deliveries",
+    )

@@ -216,6 +216,12 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.suspicious_accounts(velocity.scored_velocity(clean_silver(spark, data_dir)))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files whose rows were delivered again under another name."""
+    raw = landing(spark, data_dir)
+    return reports.redelivered_files(raw, list(TRANSACTION_COLUMNS) + ["event_time"])
+
+
 def masking_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_clean = cleanse.filter_clean(landing(spark, data_dir))
     return reports.masking_collisions(raw_clean).select("account_digest", "raw_ids", "n_ids")
