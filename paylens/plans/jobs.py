@@ -46,6 +46,9 @@ SILVER_STAMPED_COLUMNS = SILVER_COLUMNS + ("processed_timestamp", "delta_operati
 # (date, type) so that readers filtering either column skip files.
 GOLD_PARTITIONS = ("transaction_date",)
 GOLD_CLUSTER = ("transaction_date", "transaction_type")
+# The velocity table adds the sender, so the range partitioner can split a
+# heavy (date, type) across tasks instead of giving it to one.
+VELOCITY_CLUSTER = ("transaction_date", "transaction_type", "nameOrig")
 
 
 def bronze_rows(landing: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -111,7 +114,7 @@ def gold_velocity(silver: DataFrame, table: str, settings: Settings = DEFAULT_SE
     """Builds the scored velocity table, one folder per date, clustered."""
     scored = velocity.scored_velocity(silver, settings)
     return write_table(scored, table, mode="overwrite", partition_by=GOLD_PARTITIONS,
-                       cluster_by=GOLD_CLUSTER, layer="gold",
+                       cluster_by=VELOCITY_CLUSTER, layer="gold",
                        comment="Per-sender sliding-window velocity with risk scores")
 
 

@@ -77,3 +77,40 @@ def test_velocity_variants(spark, sf01):
     assert spark_rows(one)[0] == spark_rows(runs.stream_velocity(spark, sf01))[0]
     late = runs.stream_late_drop_count(spark, sf01).first()
     assert late["lost_rows"] <= late["late_rows"] <= late["late_pairs"] <= 4 * late["late_rows"]
+
+
+def test_batch_runner_twice_gives_the_same_tables(spark, sf01, txn):
+    from paylens.plans import jobs
+    from paylens.workspace import Workspace
+
+    ws = Workspace(spark)
+    names = [ws.table(n) for n in ("transactions_raw", "transactions_clean", "daily_fraud_report_compact")]
+    first = jobs.medallion_batch(spark, txn, *names)
+    gold = spark_rows(spark.table(names[2]))[0]
+    second = jobs.medallion_batch(spark, txn, *names)
+    assert (first.bronze, first.silver, first.gold) == (second.bronze, second.silver, second.gold)
+    assert first.bronze == txn.count()
+    assert spark_rows(spark.table(names[2]))[0] == gold
+
+
+def test_redelivered_files_against_brute_force(spark, sf01):
+    import collections
+
+    import pandas as pd
+
+    got = {r["first_file"]: sorted(r["repeat_files"]) for r in runs.redelivered_files(spark, sf01).collect()}
+    pdf = pd.read_parquet(f"{sf01}/txn_landing.parquet")
+    cols = list(TRANSACTION_COLUMNS) + ["event_time"]
+    content = {}
+    for name, part in pdf.groupby("source_file"):
+        rows = collections.Counter(tuple(None if pd.isna(v) else v for v in r) for r in part[cols].itertuples(index=False))
+        content[name] = (frozenset(rows.items()), part["file_time"].min())
+    groups = collections.defaultdict(list)
+    for name, (rows, ft) in content.items():
+        groups[rows].append((ft, name))
+    want = {}
+    for files in groups.values():
+        if len(files) > 1:
+            files.sort()
+            want[files[0][1]] = sorted(n for _, n in files[1:])
+    assert got == want

@@ -32,12 +32,16 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, name, sql):
-    result = getattr(runs, name)(spark, sf01)
-    assert_same(result, duck(sf01, sql))
+def test_job_matches_reference_sql(spark, data_root, folder, name, sql):
+    data = f"{data_root}/{folder}"
+    result = getattr(runs, name)(spark, data)
+    assert_same(result, duck(data, sql))
 
 
-def test_silver_merge_keeps_first_batch_rows(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_merge_keeps_first_batch_rows(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
     cols = ["step", "type", "amount", "nameOrig", "nameDest", "source_file", "file_time"]
-    assert_same(runs.silver_merge(spark, sf01), duck(sf01, ref.SILVER_MERGE_KEYS), cols)
+    assert_same(runs.silver_merge(spark, data), duck(data, ref.SILVER_MERGE_KEYS), cols)
