@@ -50,8 +50,12 @@ def clean_condition(types: tuple[str, ...] = TRANSACTION_TYPES) -> Column:
 
 
 def filter_clean(df: DataFrame) -> DataFrame:
-    """Keeps the clean rows (see ``clean_condition``); repeats stay."""
-    return df.where(F.coalesce(clean_condition(), F.lit(False)))
+    """Keeps the clean rows (see ``clean_condition``); repeats stay.
+
+    A plain conjunction (``where`` drops NULL like false), so each part is
+    pushed into the Parquet scan as its own filter.
+    """
+    return df.where(clean_condition())
 
 
 def mask_accounts(df: DataFrame, salt: str | None = None) -> DataFrame:
