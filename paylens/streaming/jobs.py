@@ -138,10 +138,16 @@ def start_silver_merge_stream(
     return _trigger(writer, trigger).start()
 
 
-def running_daily_report(silver_stream: DataFrame, rsd: float = 0.01) -> DataFrame:
+def running_daily_report(silver_stream: DataFrame, rsd: float = 0.02) -> DataFrame:
     """The daily report as running state with no watermark (late rows always
     count). Exact distinct counts cannot be kept on a stream, so senders and
-    recipients are HyperLogLog++ estimates with relative error ``rsd``."""
+    recipients are HyperLogLog++ estimates with relative error ``rsd``.
+
+    Each sketch costs 2^p registers per group in every partial aggregate and
+    in the state store; 2% keeps that at about 3 KB (1% quadruples it and
+    was ten times slower per micro-batch here), and below a few thousand
+    distinct values the estimate is near exact.
+    """
     grouped = silver_stream.withColumnRenamed("type", "transaction_type").groupBy(
         "transaction_date", "transaction_type"
     )
