@@ -79,3 +79,9 @@ ENVIRONMENT_TRIGGERS = {
     "staging": (5, "5 seconds"),
     "prod": (10, "once"),
 }
+
+
+def settings_for(environment: str, base: Settings = DEFAULT_SETTINGS) -> Settings:
+    """The settings of an environment: its files per micro-batch and trigger."""
+    files, trigger = ENVIRONMENT_TRIGGERS[environment]
+    return base.with_(max_files_per_trigger=files, trigger_interval=trigger)

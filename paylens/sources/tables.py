@@ -159,14 +159,24 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
-def export_csv_chunks(df: DataFrame, landing_dir: str, rows_per_file: int = 100) -> None:
+def export_csv_chunks(
+    df: DataFrame,
+    landing_dir: str,
+    rows_per_file: int = 100,
+    max_files: int | None = None,
+    order_by: list[str] | None = None,
+) -> None:
     """Writes the transaction columns as headed CSV files of at most
     ``rows_per_file`` data rows each, to replay as a landing feed.
 
     NULL is written as an empty cell and an empty string as ``""``, quotes
     are doubled and white space is kept, so reading back with
-    ``read_export`` gives the same values.
+    ``read_export`` gives the same values. ``max_files`` replays only the
+    first ``rows_per_file * max_files`` rows in ``order_by`` order (a
+    distributed top-k), for a short feed.
     """
+    if max_files is not None:
+        df = df.orderBy(*(order_by or ["step"])).limit(rows_per_file * max_files)
     (
         df.select(*TRANSACTION_COLUMNS)
         .write.options(**CSV_EXPORT_OPTIONS)
@@ -200,6 +210,12 @@ def read_export(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
     return raw.select(*fixed)
 
 
+def rows_loaded_since(table: DataFrame, since, stamp_col: str = "ingestion_timestamp") -> DataFrame:
+    """Changes of an append-only table since an earlier load: the rows whose
+    load stamp is later, all of them inserts."""
+    return table.where(F.col(stamp_col) > F.lit(since)).withColumn("change_type", F.lit("insert"))
+
+
 def change_feed(
     before: DataFrame,
     after: DataFrame,

@@ -191,3 +191,22 @@ def test_masking_collisions(spark):
     out = reports.masking_collisions(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect()
     by = {tuple(r["raw_ids"]): r["n_ids"] for r in out}
     assert by == {("C123", "M123"): 2, ("C9", "M9"): 2}
+
+
+def test_shipped_rules_file(spark, data_root):
+    shipped = quality.shipped_rules()
+    assert [(r.seq, r.name, r.action) for r in shipped] == [(r.seq, r.name, r.action) for r in SHIPPED_RULES]
+    table = quality.rules_from_table(spark.read.parquet(f"{data_root}/sf0.001/dq_rules.parquet"))[:8]
+
+    def norm(condition):
+        return " ".join(condition.replace(", ", ",").split())
+
+    assert [(r.name, norm(r.condition), r.action) for r in table] == [
+        (r.name, norm(r.condition), r.action) for r in shipped]
+
+
+def test_environment_settings():
+    from paylens.settings import settings_for
+
+    assert (settings_for("prod").max_files_per_trigger, settings_for("prod").trigger_interval) == (10, "once")
+    assert settings_for("staging").max_files_per_trigger == 5
