@@ -26,6 +26,24 @@ from paylens.sources.tables import overwrite_partitions, tag_table, write_table
 log = logging.getLogger(__name__)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (off-heap, spills to local disk,
+    changelog checkpoints) unless the session already names a provider.
+
+    Velocity state holds one entry per sender and open window, which grows
+    with the number of active accounts; the default in-memory provider keeps
+    it all on the executor heap. The provider is fixed by a query's first
+    checkpoint, so this must run before a new query starts.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _trigger(writer, interval: str):
     """``once`` (or ``available``) drains every available file and stops;
     anything else is a processing-time interval."""
@@ -70,6 +88,7 @@ def start_velocity_stream(
     appends each window to ``table`` once the watermark closes it. With
     ``alerts_only`` only suspicious windows are appended (the alert sink).
     The query's progress reports ``numRowsDroppedByWatermark`` per batch."""
+    use_rocksdb_state(landing.sparkSession)
     scored = velocity_stream(silver_rows(landing, settings), settings)
     if alerts_only:
         scored = scored.where(F.col("is_suspicious"))
@@ -168,6 +187,7 @@ def start_daily_report_stream(
 ) -> StreamingQuery:
     """Keeps the approximate daily report as state and rewrites the report
     table after every micro-batch (one row per date and type, so small)."""
+    use_rocksdb_state(landing.sparkSession)
     report = running_daily_report(silver_rows(landing, settings))
 
     def publish(df: DataFrame, batch_id: int) -> None:
