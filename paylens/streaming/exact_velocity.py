@@ -1,0 +1,140 @@
+"""Sliding-window velocity as a custom stateful stream operator whose late
+filter uses the watermark of all earlier micro-batches.
+
+Spark's built-in windowed aggregation drops a late (row, window) pair against
+the watermark of the micro-batch before the current one, so with several
+files per micro-batch it keeps pairs that the watermark rule "window_end
+after the latest event time of all earlier batches minus the lateness"
+drops. This operator keeps per-window partial aggregates per (sender, type,
+date) in ``applyInPandasWithState``, reads the current watermark from the
+group state, drops late pairs itself, and emits each window once when the
+watermark reaches its end (an event-time timeout wakes groups that receive no
+new rows).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from paylens.operators.velocity import score_windows
+from paylens.schema import VELOCITY_COLUMNS
+from paylens.settings import DEFAULT_SETTINGS, Settings
+from paylens.streaming.replay import duration_micros
+
+KEYS = ("nameOrig", "transaction_type", "transaction_date")
+
+OUTPUT_SCHEMA = (
+    "nameOrig string, transaction_type string, transaction_date date, tx_count bigint, "
+    "total_amount double, avg_amount double, max_amount double, fraud_count bigint, "
+    "high_value_count bigint, window_start timestamp, window_end timestamp"
+)
+STATE_SCHEMA = (
+    "starts array<bigint>, n array<bigint>, total array<double>, mx array<double>, "
+    "fraud array<bigint>, hv array<bigint>"
+)
+_FIELDS = ("n", "total", "mx", "fraud", "hv")
+
+
+def _window_updater(settings: Settings):
+    size_us = duration_micros(settings.window_duration)
+    slide_us = duration_micros(settings.slide_duration)
+    per_row = -(-size_us // slide_us)
+    threshold = settings.high_value_threshold
+
+    def update(key, batches, state):
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        windows: dict[int, list] = {}
+        if state.exists:
+            starts, *cols = state.get
+            for i, start in enumerate(starts):
+                windows[start] = [c[i] for c in cols]
+        if not state.hasTimedOut:
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                ts = pdf["ts_us"].to_numpy(dtype="int64")
+                first = ts - np.mod(ts, slide_us)
+                amount = pdf["amount"].to_numpy(dtype="float64")
+                fraud = (pdf["isFraud"] == 1).to_numpy()
+                high = amount >= threshold
+                for i in range(per_row):
+                    start = first - i * slide_us
+                    counted = (start + size_us) > watermark_us
+                    if not counted.any():
+                        continue
+                    part = pd.DataFrame(
+                        {"start": start[counted], "amount": amount[counted],
+                         "fraud": fraud[counted], "hv": high[counted]}
+                    )
+                    agg = part.groupby("start").agg(
+                        n=("amount", "size"), total=("amount", "sum"), mx=("amount", "max"),
+                        fraud=("fraud", "sum"), hv=("hv", "sum"),
+                    )
+                    for s, row in agg.iterrows():
+                        cur = windows.get(int(s))
+                        if cur is None:
+                            windows[int(s)] = [int(row.n), float(row.total), float(row.mx), int(row.fraud), int(row.hv)]
+                        else:
+                            cur[0] += int(row.n)
+                            cur[1] += float(row.total)
+                            cur[2] = max(cur[2], float(row.mx))
+                            cur[3] += int(row.fraud)
+                            cur[4] += int(row.hv)
+        closed = sorted(s for s in windows if s + size_us <= watermark_us)
+        if closed:
+            name, kind, day = key
+            rows = [windows.pop(s) for s in closed]
+            yield pd.DataFrame(
+                {
+                    "nameOrig": [name] * len(rows),
+                    "transaction_type": [kind] * len(rows),
+                    "transaction_date": [day] * len(rows),
+                    "tx_count": [r[0] for r in rows],
+                    "total_amount": [r[1] for r in rows],
+                    "avg_amount": [r[1] / r[0] for r in rows],
+                    "max_amount": [r[2] for r in rows],
+                    "fraud_count": [r[3] for r in rows],
+                    "high_value_count": [r[4] for r in rows],
+                    "window_start": pd.to_datetime(closed, unit="us"),
+                    "window_end": pd.to_datetime([s + size_us for s in closed], unit="us"),
+                }
+            )
+        if windows:
+            starts = sorted(windows)
+            state.update((starts, *[[windows[s][j] for s in starts] for j in range(len(_FIELDS))]))
+            # Wake the group once the watermark reaches its first open end.
+            state.setTimeoutTimestamp((starts[0] + size_us) // 1000 - 1)
+        else:
+            state.remove()
+
+    return update
+
+
+def exact_velocity_stream(silver_stream: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Scored velocity windows from a stream of silver rows, emitted once
+    closed, with late pairs dropped against the watermark of all earlier
+    micro-batches. Rows are grouped by sender, type and date, so a hot
+    sender's state is split by day and only open windows are kept."""
+    # Spark drops input rows whose watermarked column is at or below the
+    # previous batch's watermark before the operator sees them. Watermarking
+    # the end of a row's last window instead (event time plus the window
+    # length, with the lateness widened by the same length) leaves the
+    # watermark values unchanged and only pre-drops rows none of whose
+    # windows could still count.
+    size_us = duration_micros(settings.window_duration)
+    delay_s = (duration_micros(settings.watermark_delay) + size_us) // 1_000_000
+    timed = (
+        silver_stream.where(F.col("event_time").isNotNull())
+        .withColumn("last_end", F.col("event_time") + F.expr(f"INTERVAL {settings.window_duration}"))
+        .withWatermark("last_end", f"{delay_s} seconds")
+        .withColumnRenamed("type", "transaction_type")
+        .select(*KEYS, F.unix_micros("event_time").alias("ts_us"), "amount", "isFraud", "last_end")
+    )
+    windows = timed.groupBy(*KEYS).applyInPandasWithState(
+        _window_updater(settings), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return score_windows(windows, settings).select(*VELOCITY_COLUMNS)

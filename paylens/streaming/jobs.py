@@ -21,6 +21,7 @@ from paylens.operators.velocity import scored_velocity
 from paylens.plans.jobs import GOLD_CLUSTER, SILVER_STAMPED_COLUMNS, silver_rows
 from paylens.schema import DAILY_REPORT_COLUMNS
 from paylens.settings import DEFAULT_SETTINGS, Settings
+from paylens.streaming.exact_velocity import exact_velocity_stream
 from paylens.sources.tables import overwrite_partitions, tag_table, write_table
 
 log = logging.getLogger(__name__)
@@ -83,13 +84,20 @@ def start_velocity_stream(
     settings: Settings = DEFAULT_SETTINGS,
     trigger: str = DEFAULT_SETTINGS.trigger_interval,
     alerts_only: bool = False,
+    exact_late_filter: bool = False,
 ) -> StreamingQuery:
     """Cleans and masks landing rows, keeps velocity windows as state and
     appends each window to ``table`` once the watermark closes it. With
     ``alerts_only`` only suspicious windows are appended (the alert sink).
-    The query's progress reports ``numRowsDroppedByWatermark`` per batch."""
+    The query's progress reports ``numRowsDroppedByWatermark`` per batch.
+
+    ``exact_late_filter`` swaps Spark's windowed aggregation for the custom
+    stateful operator of ``paylens.streaming.exact_velocity``, which drops
+    late pairs against the watermark of all earlier micro-batches (Spark's
+    own operator uses the batch before the current one)."""
     use_rocksdb_state(landing.sparkSession)
-    scored = velocity_stream(silver_rows(landing, settings), settings)
+    silver = silver_rows(landing, settings)
+    scored = exact_velocity_stream(silver, settings) if exact_late_filter else velocity_stream(silver, settings)
     if alerts_only:
         scored = scored.where(F.col("is_suspicious"))
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -69,6 +70,14 @@ LATE_FILES = [
 ]
 
 
+# More made-up files: a midnight crossing, a repeat and a late high-value row.
+MERGE_FILES_LATE = [
+    ("g0.csv", [row("g0.csv", 23 * 60 + 50), row("g0.csv", 24 * 60 + 5), row("g0.csv", 24 * 60 + 5)]),
+    ("g1.csv", [row("g1.csv", 26 * 60, amount=50000.0), row("g1.csv", 22 * 60 + 30, amount=30000.0)]),
+    ("g2.csv", [row("g2.csv", 25 * 60 + 59, orig="C7"), row("g2.csv", 40 * 60, orig="C7", fraud=1)]),
+]
+
+
 def spark_schema(spark):
     return spark.createDataFrame(
         [],
@@ -78,10 +87,10 @@ def spark_schema(spark):
     ).schema
 
 
-def run_velocity(spark, folder, ws, name, files_per_batch=1):
+def run_velocity(spark, folder, ws, name, files_per_batch=1, exact=False):
     table = ws.table(name)
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", files_per_batch)
-    q = streams.start_velocity_stream(stream, table, ws.checkpoint(name), trigger="once")
+    q = streams.start_velocity_stream(stream, table, ws.checkpoint(name), trigger="once", exact_late_filter=exact)
     q.awaitTermination()
     return q, spark.table(table)
 
@@ -137,6 +146,30 @@ def test_batched_stream_counts_at_least_the_replay(spark):
     assert sum(streams.dropped_by_watermark(q)) <= late["late_pairs"]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 3])
+def test_exact_late_filter_stream_equals_replay(spark, files_per_batch):
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", f"exact{files_per_batch}")
+    land(folder, LATE_FILES + MERGE_FILES_LATE)
+    _, out = run_velocity(spark, folder, ws, "velocity", files_per_batch, exact=True)
+    landing = spark.read.parquet(folder)
+    expected = replay.replay_velocity(
+        jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, files_per_batch))
+    assert spark_rows(out)[0] == spark_rows(expected)[0]
+
+
+def test_exact_late_filter_survives_restart(spark):
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "exact_restart")
+    land(folder, LATE_FILES[:2])
+    run_velocity(spark, folder, ws, "velocity", 1, exact=True)
+    land(folder, LATE_FILES[2:] + MERGE_FILES_LATE, start_index=2)
+    _, out = run_velocity(spark, folder, ws, "velocity", 1, exact=True)
+    landing = spark.read.parquet(folder)
+    expected = replay.replay_velocity(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 1))
+    assert spark_rows(out)[0] == spark_rows(expected)[0]
+
+
 def test_bronze_stream_restart_loads_each_file_once(spark):
     ws = Workspace(spark)
     folder = ws.local_dir("landing", "bronze")
