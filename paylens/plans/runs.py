@@ -315,8 +315,8 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = landing(spark, data_dir)
     rule_list = quality.select_rules(rules(spark, data_dir), DEFAULT_SETTINGS.silver_rules)
     batches = replay.file_batches(raw, 1).select("source_file", "batch")
-    rows = _silver_with_stamps(spark, data_dir)
-    checked = quality.apply_rules(rows, rule_list).rows
-    kept = merge.replay_insert_only(checked.join(batches, "source_file"), DEFAULT_SETTINGS.merge_keys, "batch")
+    checked = quality.apply_rules(jobs.bronze_rows(raw), rule_list).rows
+    rows = cleanse.stamp_processing(jobs.silver_rows(checked)).select(*jobs.SILVER_STAMPED_COLUMNS)
+    kept = merge.replay_insert_only(rows.join(batches, "source_file"), DEFAULT_SETTINGS.merge_keys, "batch")
     tables.write_table(kept.drop("batch"), table, mode="append", layer="silver")
     return jobs.stored(spark, table, jobs.SILVER_STAMPED_COLUMNS)

@@ -115,8 +115,9 @@ def dropped_by_watermark(query: StreamingQuery) -> list[int]:
 
 
 class SilverMerge:
-    """``foreachBatch`` handler: check rules, clean, mask and insert-only
-    merge each micro-batch into the silver table.
+    """``foreachBatch`` handler: check the silver rules on the bronze rows of
+    each micro-batch (a fail rule stops the stream), then clean, mask and
+    insert-only merge them into the silver table.
 
     A batch id already recorded in the merge log is skipped, so a replayed
     micro-batch does not insert its rows twice; keys are matched against the
@@ -145,9 +146,9 @@ class SilverMerge:
             return
         if "ingestion_timestamp" not in batch.columns:
             batch = cleanse.stamp_ingestion(batch)
-        rows = cleanse.stamp_processing(silver_rows(batch, self.settings)).select(*SILVER_STAMPED_COLUMNS)
-        checked = quality.apply_rules(rows, self.rules).rows
-        new = merge.insert_only_rows(checked, spark.table(self.table), self.settings.merge_keys)
+        checked = quality.apply_rules(batch, self.rules).rows
+        rows = cleanse.stamp_processing(silver_rows(checked, self.settings)).select(*SILVER_STAMPED_COLUMNS)
+        new = merge.insert_only_rows(rows, spark.table(self.table), self.settings.merge_keys)
         write_table(new, self.table, mode="append")
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").format("parquet").saveAsTable(
             self.log_table
