@@ -12,7 +12,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylens.functions.columns import hash_account
 from paylens.operators import cleanse, quality, reports, velocity
