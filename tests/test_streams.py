@@ -237,3 +237,37 @@ def test_dedup_merge_keeps_one_row_per_key(spark):
     assert keys.count() == keys.distinct().count() == 4
     first = {r["nameOrig"]: r["source_file"] for r in kept.where(F.col("step").isNotNull()).collect()}
     assert sorted(first.values()) == ["m0.csv", "m1.csv", "m2.csv"]
+
+
+def test_live_alert_sink_is_the_suspicious_subset(spark):
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "alerts")
+    land(folder, LATE_FILES + MERGE_FILES_LATE)
+    table = ws.table("alerts")
+    stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 1)
+    streams.start_velocity_stream(stream, table, ws.checkpoint("alerts"), trigger="once", alerts_only=True,
+                                  exact_late_filter=True).awaitTermination()
+    landing = spark.read.parquet(folder)
+    expected = replay.replay_velocity(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 1))
+    got = spark.table(table)
+    assert got.count() > 0
+    assert spark_rows(got)[0] == spark_rows(expected.where("is_suspicious"))[0]
+
+
+def test_incremental_and_running_daily_reports(spark):
+    from paylens.operators import reports
+
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "daily")
+    land(folder, LATE_FILES + MERGE_FILES + MERGE_FILES_LATE)
+    landing = spark.read.parquet(folder)
+    full = reports.daily_report(jobs.silver_rows(jobs.bronze_rows(landing)))
+    handler = streams.IncrementalDailyReport(ws.table("silver_by_date"), ws.table("daily"))
+    stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 2)
+    streams.start_incremental_daily_stream(stream, handler, ws.checkpoint("incr"), trigger="once").awaitTermination()
+    assert spark_rows(spark.table(ws.table("daily")), full.columns)[0] == spark_rows(full)[0]
+    stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 3)
+    streams.start_daily_report_stream(stream, ws.table("running"), ws.checkpoint("running"),
+                                      trigger="once").awaitTermination()
+    # Tiny distinct counts are exact in the sketch.
+    assert spark_rows(spark.table(ws.table("running")), full.columns)[0] == spark_rows(full)[0]
