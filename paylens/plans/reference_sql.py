@@ -82,7 +82,8 @@ FROM txn_landing GROUP BY type ORDER BY total_amount DESC NULLS LAST"""
 # Rounds f / n half up in integers, so no binary fraction gets in the way.
 FRAUD_RATE_BY_TYPE = """
 SELECT type, count(*)::BIGINT AS total, (count(*) FILTER (WHERE isFraud = 1))::BIGINT AS fraud_count,
-       ((20000 * (count(*) FILTER (WHERE isFraud = 1)) + count(*)) // (2 * count(*))) / 10000.0 AS fraud_rate
+       CAST(((20000 * (count(*) FILTER (WHERE isFraud = 1)) + count(*)) // (2 * count(*))) / 10000.0 AS DOUBLE)
+           AS fraud_rate
 FROM txn_landing GROUP BY type ORDER BY fraud_rate DESC"""
 
 HIGH_VALUE_BY_LABEL = """
