@@ -207,10 +207,14 @@ def start_daily_report_stream(
 
 
 class IncrementalDailyReport:
-    """``foreachBatch`` handler: append a batch's clean rows to a
-    date-partitioned silver table, then recompute and replace only the report
-    partitions of the dates the batch touched. Other dates stay as stored
-    and readable; late rows update their old dates."""
+    """``foreachBatch`` handler: store a batch's clean rows in a silver table
+    partitioned by date and batch, then recompute and replace only the report
+    partitions of the dates the batch touched. Other dates stay as stored and
+    readable; late rows update their old dates.
+
+    Both writes replace partitions, so a micro-batch that runs again after a
+    failure overwrites its own rows instead of adding them twice.
+    """
 
     def __init__(self, silver_table: str, report_table: str, settings: Settings = DEFAULT_SETTINGS):
         self.silver_table = silver_table
@@ -219,19 +223,19 @@ class IncrementalDailyReport:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clean = silver_rows(batch, self.settings).persist()
+        clean = silver_rows(batch, self.settings).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
             if not spark.catalog.tableExists(self.silver_table):
-                write_table(clean, self.silver_table, mode="overwrite", partition_by=["transaction_date"])
+                write_table(clean, self.silver_table, mode="overwrite", partition_by=["transaction_date", "batch_id"])
             else:
-                write_table(clean, self.silver_table, mode="append", partition_by=["transaction_date"])
+                overwrite_partitions(clean, self.silver_table)
             # The touched dates: at most one value per calendar day.
             dates = [r[0] for r in clean.select("transaction_date").distinct().collect()]
         finally:
             clean.unpersist()
         if not dates:
             return
-        silver = spark.table(self.silver_table)
+        silver = spark.table(self.silver_table).drop("batch_id")
         known = [d for d in dates if d is not None]
         touched = F.col("transaction_date").isin(known) if known else F.lit(False)
         if None in dates:

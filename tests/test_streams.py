@@ -271,3 +271,30 @@ def test_incremental_and_running_daily_reports(spark):
                                       trigger="once").awaitTermination()
     # Tiny distinct counts are exact in the sketch.
     assert spark_rows(spark.table(ws.table("running")), full.columns)[0] == spark_rows(full)[0]
+
+
+def test_replayed_micro_batches_are_not_counted_twice(spark):
+    from paylens.operators import reports
+
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "replayed")
+    land(folder, MERGE_FILES)
+    landing = spark.read.parquet(folder)
+    handler = streams.IncrementalDailyReport(ws.table("silver_by_date"), ws.table("daily"))
+    handler(landing, 0)
+    handler(landing, 0)
+    full = reports.daily_report(jobs.silver_rows(jobs.bronze_rows(landing)))
+    assert spark_rows(spark.table(ws.table("daily")), full.columns)[0] == spark_rows(full)[0]
+    rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
+    merge_handler = streams.SilverMerge(ws.table("clean"), ws.table("merge_log"), rules)
+    schema = (
+        jobs.silver_rows(jobs.bronze_rows(landing))
+        .withColumns({"processed_timestamp": F.current_timestamp(), "delta_operation": F.lit("x")})
+        .select(*jobs.SILVER_STAMPED_COLUMNS)
+        .schema
+    )
+    merge_handler.ensure_tables(spark, schema)
+    merge_handler(landing, 0)
+    once = spark.table(ws.table("clean")).count()
+    merge_handler(landing, 0)
+    assert spark.table(ws.table("clean")).count() == once
