@@ -119,10 +119,12 @@ class SilverMerge:
     each micro-batch (a fail rule stops the stream), then clean, mask and
     insert-only merge them into the silver table.
 
-    A batch id already recorded in the merge log is skipped, so a replayed
-    micro-batch does not insert its rows twice; keys are matched against the
-    stored rows as well, so re-merged rows with complete keys are skipped
-    even if the log write was lost.
+    Exactly once across restarts: inserted rows carry the micro-batch id in
+    ``merge_batch``, and a batch id is recorded in the merge log after its
+    rows are appended. A batch that runs again is skipped when the log has
+    it, or when the table already holds rows of it (the append finished but
+    the log write did not); Parquet min/max statistics on ``merge_batch`` let
+    that check skip every file written by other batches.
     """
 
     def __init__(self, table: str, log_table: str, rules: list[quality.Rule], settings: Settings = DEFAULT_SETTINGS):
@@ -133,26 +135,35 @@ class SilverMerge:
 
     def ensure_tables(self, spark: SparkSession, schema) -> None:
         if not spark.catalog.tableExists(self.table):
-            spark.createDataFrame([], schema).write.format("parquet").saveAsTable(self.table)
+            empty = spark.createDataFrame([], schema).withColumn("merge_batch", F.lit(None).cast("bigint"))
+            empty.write.format("parquet").saveAsTable(self.table)
             tag_table(spark, self.table, layer="silver", comment="Validated, pseudonymized transactions")
         if not spark.catalog.tableExists(self.log_table):
             spark.createDataFrame([], "batch_id bigint").write.format("parquet").saveAsTable(self.log_table)
 
+    def _seen(self, spark: SparkSession, table: str, col: str, batch_id: int) -> bool:
+        return spark.table(table).where(F.col(col) == F.lit(batch_id)).limit(1).count() > 0
+
+    def _log(self, spark: SparkSession, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").format("parquet").saveAsTable(
+            self.log_table
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = spark.table(self.log_table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count()
-        if done:
+        if self._seen(spark, self.log_table, "batch_id", batch_id):
             log.info("batch %d already merged", batch_id)
             return
+        if self._seen(spark, self.table, "merge_batch", batch_id):
+            self._log(spark, batch_id)
+            return
         if "ingestion_timestamp" not in batch.columns:
             batch = cleanse.stamp_ingestion(batch)
         checked = quality.apply_rules(batch, self.rules).rows
         rows = cleanse.stamp_processing(silver_rows(checked, self.settings)).select(*SILVER_STAMPED_COLUMNS)
         new = merge.insert_only_rows(rows, spark.table(self.table), self.settings.merge_keys)
-        write_table(new, self.table, mode="append")
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").format("parquet").saveAsTable(
-            self.log_table
-        )
+        write_table(new.withColumn("merge_batch", F.lit(batch_id).cast("bigint")), self.table, mode="append")
+        self._log(spark, batch_id)
 
 
 def start_silver_merge_stream(

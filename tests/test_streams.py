@@ -298,3 +298,27 @@ def test_replayed_micro_batches_are_not_counted_twice(spark):
     once = spark.table(ws.table("clean")).count()
     merge_handler(landing, 0)
     assert spark.table(ws.table("clean")).count() == once
+
+
+def test_merge_append_without_log_entry_is_not_repeated(spark):
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "halfdone")
+    land(folder, MERGE_FILES)
+    landing = spark.read.parquet(folder)
+    rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
+    handler = streams.SilverMerge(ws.table("clean"), ws.table("merge_log"), rules)
+    schema = (
+        jobs.silver_rows(jobs.bronze_rows(landing))
+        .withColumns({"processed_timestamp": F.current_timestamp(), "delta_operation": F.lit("x")})
+        .select(*jobs.SILVER_STAMPED_COLUMNS)
+        .schema
+    )
+    handler.ensure_tables(spark, schema)
+    handler(landing, 7)
+    once = spark.table(ws.table("clean")).count()
+    # A restart after the append but before the log write: drop the log entry.
+    other_log = streams.SilverMerge(ws.table("clean"), ws.table("merge_log_lost"), rules)
+    other_log.ensure_tables(spark, schema)
+    other_log(landing, 7)
+    assert spark.table(ws.table("clean")).count() == once
+    assert spark.table(ws.table("merge_log_lost")).count() == 1
