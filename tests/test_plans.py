@@ -51,3 +51,27 @@ def test_rule_report_is_one_pass(spark, sf01):
     text = plan(quality.rule_report(df, runs.rules(spark, sf01)))
     assert shuffles(text) == ["SinglePartition"]
     assert text.count("Scan parquet") == 1
+
+
+def test_merge_replay_has_no_window_over_the_key(spark, sf01):
+    from paylens.operators import merge
+    from paylens.settings import DEFAULT_SETTINGS
+
+    rows = runs.clean_silver(spark, sf01)
+    text = plan(merge.replay_insert_only(rows, DEFAULT_SETTINGS.merge_keys, "file_time"))
+    assert "Window" not in text
+    text = plan(merge.replay_insert_only(rows, DEFAULT_SETTINGS.merge_keys, "file_time", null_safe=True, dedup=True))
+    assert "Window" not in text and "min_by" in text
+
+
+def test_hot_key_merge_matches_brute_force(spark):
+    from paylens.operators import merge
+
+    # Made-up rows: one key holds a third of all rows, spread over batches.
+    rows = [(b, 1, "hot", "m", 5.0, i) for i, b in enumerate([0, 1, 2] * 40)]
+    rows += [(i % 4, i, f"a{i}", "m", 1.0, i) for i in range(240)]
+    df = spark.createDataFrame(rows, "batch int, step int, nameOrig string, nameDest string, amount double, tag int")
+    kept = merge.replay_insert_only(df, ("step", "nameOrig", "nameDest", "amount"), "batch")
+    hot = kept.where("nameOrig = 'hot'")
+    assert hot.count() == 40 and {r["batch"] for r in hot.collect()} == {0}
+    assert kept.count() == 40 + 240
