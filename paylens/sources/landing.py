@@ -9,6 +9,7 @@ Spark's permissive CSV mode does all of this in the JVM scan.
 from __future__ import annotations
 
 import json
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,9 @@ def with_source_path(df: DataFrame, landing_root: str, name: str = "source_file"
     Uses the scan's hidden ``_metadata.file_path`` column, so the file name
     costs nothing per row beyond the string itself.
     """
-    root = landing_root.rstrip("/") + "/"
+    root = urlparse(landing_root).path.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
-    # File paths come back as URIs; strip everything up to the landing root.
+    # File paths come back as URIs; keep what follows the landing root's path.
     rel = F.substring_index(path, root, -1)
     return df.withColumn(name, rel)
 
