@@ -63,7 +63,7 @@ def with_source_path(df: DataFrame, landing_root: str, name: str = "source_file"
     root = urlparse(landing_root).path.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     # File paths come back as URIs; keep what follows the landing root's path.
-    rel = F.substring_index(path, root, -1)
+    rel = path.substr(F.instr(path, root) + F.lit(len(root)), F.length(path))
     return df.withColumn(name, rel)
 
 
