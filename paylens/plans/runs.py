@@ -109,6 +109,16 @@ def apply_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.rows
 
 
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows removed by the rule table's drop rules, each tagged with
+    the rule that removed it, written to a quarantine table for review."""
+    ws = Workspace(spark)
+    table = ws.table("transactions_quarantine")
+    rows = quality.quarantined(landing(spark, data_dir), rules(spark, data_dir))
+    tables.write_table(rows, table, mode="overwrite", layer="bronze", comment="Rows removed by drop rules")
+    return spark.table(table)
+
+
 def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_report(landing(spark, data_dir), rules(spark, data_dir))
 

@@ -114,3 +114,15 @@ def test_redelivered_files_against_brute_force(spark, sf01):
             files.sort()
             want[files[0][1]] = sorted(n for _, n in files[1:])
     assert got == want
+
+
+def test_quarantine_holds_exactly_the_dropped_rows(spark, sf01, txn):
+    report = {r["rule_seq"]: r for r in runs.rule_report(spark, sf01).collect()}
+    quarantine = runs.silver_quarantine(spark, sf01)
+    by_rule = {r["rule_seq"]: r["count"] for r in quarantine.groupBy("rule_seq").count().collect()}
+    assert by_rule == {k: r["dropped"] for k, r in report.items() if r["dropped"] > 0}
+    kept = runs.apply_rule_set(spark, sf01)
+    assert quarantine.count() + kept.count() == txn.count()
+    cols = txn.columns
+    both = spark_rows(kept.unionByName(quarantine.select(*cols)), cols)[0]
+    assert both == spark_rows(txn, cols)[0]
