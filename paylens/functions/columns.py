@@ -80,11 +80,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def round_half_up(value: str | Column, places: int) -> Column:
-    """Rounds halves away from zero, as a report shows rates."""
-    return F.round(_col(value), places)
-
-
 def exact_rate_rounded(numerator: str | Column, denominator: str | Column, places: int = 4) -> Column:
     """``numerator / denominator`` rounded half up to ``places`` decimals.
 
