@@ -9,14 +9,16 @@ and gold can be refreshed on their own schedules.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.functions.columns import hash_account
 from paylens.operators import cleanse, quality, reports, velocity
 from paylens.settings import DEFAULT_SETTINGS, Settings
-from paylens.sources.tables import write_table
+from paylens.sources.tables import publish_location, write_table
 
 log = logging.getLogger(__name__)
 
@@ -84,21 +86,41 @@ def silver_clean(
     full_rules: bool = False,
     clock: Column | None = None,
     mode: str = "overwrite",
+    staging_root: str | None = None,
 ) -> SilverResult:
     """Builds the silver table: clean, mask, date, flag and stamp, then check
-    the rules attached to silver on the output before writing.
-
-    The attached rules run in order; a fail rule stops the job before any
-    row is written. ``full_rules`` switches the optional rules on: a bank
-    flag other than 0 or 1 is dropped and the warning rules are reported.
+    the rules attached to silver on the output.
+
+    The attached rules run in order; a fail rule stops the job and the table
+    keeps its previous content. ``full_rules`` switches the optional rules
+    on: a bank flag other than 0 or 1 is dropped and the warning rules are
+    reported.
+
+    With ``staging_root`` (and ``mode="overwrite"``) the job reads bronze
+    once: the rows go to a new folder under ``staging_root`` while an
+    observation gathers every rule count, and the table is pointed at that
+    folder only when no fail rule fired. Without it, one aggregation checks
+    the rules first and the write reads bronze a second time.
     """
     names = settings.silver_rules + (settings.optional_silver_rules if full_rules else ())
     attached = quality.select_rules(rules, names)
     out = cleanse.stamp_processing(silver_rows(bronze, settings), clock)
-    outcome = quality.apply_rules(out, attached)
-    n = write_table(outcome.rows, table, mode=mode, layer="silver",
-                    comment="Validated, pseudonymized transactions")
-    return SilverResult(n, outcome.report)
+    comment = "Validated, pseudonymized transactions"
+    if staging_root is None or mode != "overwrite":
+        outcome = quality.apply_rules(out, attached)
+        n = write_table(outcome.rows, table, mode=mode, layer="silver", comment=comment)
+        return SilverResult(n, outcome.report)
+    spark = bronze.sparkSession
+    rule_obs = Observation("silver_rules")
+    row_obs = Observation("silver_rows")
+    observed = out.observe(rule_obs, *quality.observed_counts(attached))
+    kept = quality.drop_filtered(observed, attached).observe(row_obs, F.count(F.lit(1)).alias("rows"))
+    folder = f"{staging_root.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    kept.write.mode("errorifexists").parquet(folder)
+    report = quality.report_from_counts(rule_obs.get, attached)
+    quality.raise_on_failures(report, attached)
+    publish_location(spark, table, folder, layer="silver", comment=comment)
+    return SilverResult(int(row_obs.get.get("rows", 0)), report)
 
 
 def silver_batch_refresh(bronze: DataFrame, table: str, settings: Settings = DEFAULT_SETTINGS) -> int:

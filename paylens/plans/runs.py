@@ -160,7 +160,7 @@ def silver_clean(spark: SparkSession, data_dir: str, full_rules: bool = False) -
     ws = Workspace(spark)
     table = ws.table(DEFAULT_SETTINGS.silver_table)
     bronze = jobs.bronze_rows(landing(spark, data_dir))
-    jobs.silver_clean(bronze, rules(spark, data_dir), table, full_rules=full_rules)
+    jobs.silver_clean(bronze, rules(spark, data_dir), table, full_rules=full_rules, staging_root=ws.path("staged"))
     return jobs.stored(spark, table, jobs.SILVER_STAMPED_COLUMNS)
 
 
@@ -242,7 +242,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     s = DEFAULT_SETTINGS
     counts = {"bronze": jobs.bronze_batch_load(landing(spark, data_dir), ws.table(s.bronze_table))}
-    silver = jobs.silver_clean(spark.table(ws.table(s.bronze_table)), rules(spark, data_dir), ws.table(s.silver_table))
+    silver = jobs.silver_clean(spark.table(ws.table(s.bronze_table)), rules(spark, data_dir), ws.table(s.silver_table),
+                               staging_root=ws.path("staged"))
     counts["silver"] = silver.rows_written
     stored_silver = spark.table(ws.table(s.silver_table))
     counts["velocity"] = jobs.gold_velocity(stored_silver, ws.table(s.velocity_table))

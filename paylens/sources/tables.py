@@ -75,6 +75,19 @@ def write_table(
     return rows
 
 
+def publish_location(spark: SparkSession, table: str, folder: str, layer: str | None = None,
+                     comment: str | None = None) -> None:
+    """Points ``table`` at a folder of Parquet files written and checked
+    beforehand: a catalog change only, so readers switch from the old
+    content to the new at once and no data is copied. A table that
+    already points elsewhere keeps its old files, which older readers may
+    still be reading."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+    if layer or comment:
+        tag_table(spark, table, layer=layer, comment=comment)
+
+
 def overwrite_partitions(df: DataFrame, table: str, cluster_by: list[str] | None = None) -> int:
     """Replaces only the partitions of ``table`` that ``df`` holds rows for.
 

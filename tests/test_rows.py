@@ -210,3 +210,22 @@ def test_environment_settings():
 
     assert (settings_for("prod").max_files_per_trigger, settings_for("prod").trigger_interval) == (10, "once")
     assert settings_for("staging").max_files_per_trigger == 5
+
+
+def test_single_pass_silver_build_checks_rules_and_keeps_old_table_on_failure(spark, dirty):
+    from paylens.workspace import Workspace
+
+    ws = Workspace(spark)
+    table = ws.table("transactions_clean")
+    timed = dirty.withColumn("event_time", F.lit(dt.datetime(2025, 6, 1, 12)).cast("timestamp"))
+    bronze = jobs.bronze_rows(timed.withColumns({"file_time": F.col("event_time"), "source_file": F.lit("f")}))
+    result = jobs.silver_clean(bronze, SHIPPED_RULES, table, staging_root=ws.path("staged"))
+    assert result.rows_written == spark.table(table).count() == 4
+    two_pass = jobs.silver_clean(bronze, SHIPPED_RULES, ws.table("two_pass"))
+    assert result.rule_report == two_pass.rule_report
+    bad = bronze.union(bronze.limit(1).withColumn("isFraud", F.lit(2)))
+    with pytest.raises(quality.RuleViolation):
+        jobs.silver_clean(bad, SHIPPED_RULES, table, staging_root=ws.path("staged"))
+    assert spark.table(table).count() == 4
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    assert props.get("layer") == "silver"
