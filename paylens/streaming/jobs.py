@@ -52,6 +52,38 @@ def _trigger(writer, interval: str):
     return writer.trigger(processingTime=interval)
 
 
+def start_table_sink(
+    df: DataFrame,
+    table: str,
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger: str = DEFAULT_SETTINGS.trigger_interval,
+    layer: str | None = None,
+) -> StreamingQuery:
+    """Writes a stream to a table with a checkpoint and returns the query.
+
+    ``append`` uses the file sink, which commits each micro-batch's files
+    exactly once. ``complete`` (a running aggregate whose full result is
+    re-emitted every micro-batch) replaces the table's content per
+    micro-batch through ``foreachBatch``; a replayed batch rewrites the same
+    content.
+    """
+    if output_mode == "append":
+        writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        query = _trigger(writer, trigger).toTable(table)
+        if layer:
+            tag_table(df.sparkSession, table, layer=layer)
+        return query
+    if output_mode != "complete":
+        raise ValueError(f"unsupported output mode for a table sink: {output_mode}")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, table, mode="overwrite", layer=layer)
+
+    writer = df.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def start_bronze_stream(
     landing: DataFrame,
     table: str,
@@ -208,12 +240,7 @@ def start_daily_report_stream(
     table after every micro-batch (one row per date and type, so small)."""
     use_rocksdb_state(landing.sparkSession)
     report = running_daily_report(silver_rows(landing, settings))
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        write_table(df, table, mode="overwrite", layer="gold")
-
-    writer = report.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start_table_sink(report, table, checkpoint, "complete", trigger, layer="gold")
 
 
 class IncrementalDailyReport:
