@@ -126,6 +126,14 @@ def append_evolving(df: DataFrame, table: str) -> None:
     ).format("parquet").saveAsTable(table)
 
 
+def read_evolving(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a Parquet folder whose files were written with growing schemas:
+    the union of all columns, NULL where a file lacks one. Merging footers
+    costs a look at every file's schema, so tables use ``append_evolving``
+    and the catalog schema instead."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def data_size(spark: SparkSession, path: str, suffix: str = "*.parquet") -> tuple[int, int]:
     """Total bytes and number of data files under ``path``.
 

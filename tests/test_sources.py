@@ -174,3 +174,11 @@ def test_silver_from_csv_dates_by_step(spark):
     dated = {r["nameOrig"]: (r["event_time"], r["transaction_date"], r["is_high_value"]) for r in out}
     assert sorted(dated.values(), key=str) == sorted(
         [(dt.datetime(2025, 6, 1, 2), dt.date(2025, 6, 1), True), (None, None, False)], key=str)
+
+
+def test_read_evolving_folder(spark, ws):
+    folder = ws.path("evolving_files")
+    spark.createDataFrame([(1, "a")], "step int, source_file string").write.parquet(f"{folder}/part=1")
+    spark.createDataFrame([(2, "b", 5.0)], "step int, source_file string, amount double").write.parquet(f"{folder}/part=2")
+    got = {r["step"]: r["amount"] for r in tables.read_evolving(spark, folder).collect()}
+    assert got == {1: None, 2: 5.0}
