@@ -11,10 +11,11 @@ the watermark, so a stopped job resumes where it left off.
 from __future__ import annotations
 
 import logging
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from paylens.operators import cleanse, merge, quality, reports
 from paylens.operators.velocity import scored_velocity
@@ -135,6 +136,32 @@ def start_velocity_stream(
     return _trigger(writer, trigger).toTable(table)
 
 
+class LateRowsListener(StreamingQueryListener):
+    """Logs, per micro-batch of every stateful query, how many late (row,
+    window) pairs the watermark dropped, and keeps the most recent counts
+    (``history`` entries) per query for dashboards and tests."""
+
+    def __init__(self, history: int = 1000):
+        self.recent: dict[str, deque] = {}
+        self.history = history
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in (progress.stateOperators or []))
+        self.recent.setdefault(str(progress.id), deque(maxlen=self.history)).append((progress.batchId, dropped))
+        if dropped:
+            log.info("query %s batch %d: %d late pairs dropped", progress.name or progress.id, progress.batchId, dropped)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def dropped_by_watermark(query: StreamingQuery) -> list[int]:
     """Late (row, window) pairs dropped per micro-batch of a finished query,
     from its recent progress reports."""

@@ -322,3 +322,22 @@ def test_merge_append_without_log_entry_is_not_repeated(spark):
     other_log(landing, 7)
     assert spark.table(ws.table("clean")).count() == once
     assert spark.table(ws.table("merge_log_lost")).count() == 1
+
+
+def test_listener_reports_late_pairs_per_batch(spark):
+    import time
+
+    ws = Workspace(spark)
+    folder = ws.local_dir("landing", "listener")
+    land(folder, LATE_FILES)
+    listener = streams.LateRowsListener()
+    spark.streams.addListener(listener)
+    try:
+        q, _ = run_velocity(spark, folder, ws, "velocity")
+        for _ in range(50):
+            if len(listener.recent.get(str(q.id), [])) >= len(q.recentProgress):
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(n for _, n in listener.recent[str(q.id)]) == 7
