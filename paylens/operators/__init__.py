@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleansing, quality rules, merges, velocity, reports."""

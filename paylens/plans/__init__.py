@@ -1,0 +1 @@
+"""Table-level jobs, runnable jobs and their reference SQL."""

@@ -1,0 +1 @@
+"""Landing readers and table sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and batch replays of streams."""
