@@ -231,3 +231,45 @@ SELECT coalesce(sum(late), 0)::BIGINT AS late_pairs,
        (count(*) FILTER (WHERE late > 0))::BIGINT AS late_rows,
        (count(*) FILTER (WHERE late = 4))::BIGINT AS lost_rows
 FROM per_row"""
+
+# The rule table's eleven rules as the tests' data holds them: sequence,
+# name, effective action and condition. The reports below follow them.
+_RULES = (
+    (1, "valid_amount", "warn", "amount > 0"),
+    (2, "valid_transaction_type", "warn", "type IN ('CASH_IN','CASH_OUT','DEBIT','PAYMENT','TRANSFER')"),
+    (3, "non_null_origin", "drop", "nameOrig IS NOT NULL"),
+    (4, "non_null_destination", "drop", "nameDest IS NOT NULL"),
+    (5, "valid_fraud_flag", "fail", "isFraud IN (0, 1)"),
+    (6, "valid_flagged_fraud", "drop", "isFlaggedFraud IN (0, 1)"),
+    (7, "valid_balance_non_negative", "warn", "newbalanceOrig >= 0 AND newbalanceDest >= 0"),
+    (8, "high_value_flag_consistency", "warn",
+     "NOT (amount > 200000 AND type IN ('TRANSFER','CASH_OUT') AND isFlaggedFraud = 0)"),
+    (9, "step_in_range", "warn", "step BETWEEN 1 AND 743"),
+    (10, "origin_balance_known", "warn", "oldbalanceOrg IS NOT NULL"),
+    (11, "event_time_present", "warn", "event_time IS NOT NULL"),
+)
+
+
+def _rule_counts(ordered: bool) -> str:
+    parts = []
+    survived: list[str] = []
+    for seq, name, action, cond in _RULES:
+        where = f"WHERE {' AND '.join(survived)}" if ordered and survived else ""
+        dropped = f"count(*) FILTER (WHERE coalesce(({cond}), false) = false)" if action == "drop" else "0"
+        parts.append(
+            f"SELECT {seq}::BIGINT AS rule_seq, '{name}' AS name, '{action}' AS action, "
+            f"count(*)::BIGINT AS rows_seen, "
+            f"(count(*) FILTER (WHERE NOT ({cond})))::BIGINT AS false_count, "
+            f"(count(*) FILTER (WHERE ({cond}) IS NULL))::BIGINT AS null_count, "
+            f"({dropped})::BIGINT AS dropped FROM txn_landing {where}"
+        )
+        if action == "drop":
+            survived.append(f"coalesce(({cond}), false)")
+    return "\nUNION ALL\n".join(parts)
+
+
+RULE_REPORT = _rule_counts(ordered=True)
+
+RULE_PROFILE = f"""
+SELECT rule_seq, name, action, rows_seen - false_count - null_count AS pass_count, false_count, null_count
+FROM ({_rule_counts(ordered=False)}) p"""

@@ -29,6 +29,8 @@ CASES = [
     ("stream_velocity", ref.STREAM_VELOCITY),
     ("stream_alerts", ref.STREAM_ALERTS),
     ("stream_late_drop_count", ref.STREAM_LATE_DROP_COUNT),
+    ("rule_report", ref.RULE_REPORT),
+    ("rule_profile", ref.RULE_PROFILE),
 ]
 
 
