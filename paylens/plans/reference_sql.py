@@ -273,3 +273,32 @@ RULE_REPORT = _rule_counts(ordered=True)
 RULE_PROFILE = f"""
 SELECT rule_seq, name, action, rows_seen - false_count - null_count AS pass_count, false_count, null_count
 FROM ({_rule_counts(ordered=False)}) p"""
+
+
+def _survivors_before(seq: int) -> str:
+    conds = [f"coalesce(({c}), false)" for s, _, a, c in _RULES if a == "drop" and s < seq]
+    return " AND ".join(conds) if conds else "true"
+
+
+RULE_REPORT_BY_FILE = "\nUNION ALL\n".join(
+    f"SELECT source_file, {seq}::BIGINT AS rule_seq, '{name}' AS name, "
+    f"(count(*) FILTER (WHERE {_survivors_before(seq)}))::BIGINT AS rows_seen, "
+    f"(count(*) FILTER (WHERE {_survivors_before(seq)} AND NOT ({cond})))::BIGINT AS false_count, "
+    f"(count(*) FILTER (WHERE {_survivors_before(seq)} AND ({cond}) IS NULL))::BIGINT AS null_count "
+    f"FROM txn_landing GROUP BY source_file"
+    for seq, name, _, cond in _RULES
+)
+
+FAIL_RULE_CHECK = "\nUNION ALL\n".join(
+    f"SELECT {seq}::BIGINT AS rule_seq, '{name}' AS name, "
+    f"(count(*) FILTER (WHERE NOT ({cond})))::BIGINT AS would_fail "
+    f"FROM txn_landing WHERE {_survivors_before(seq)}"
+    for seq, name, action, cond in _RULES
+    if action == "fail"
+)
+
+APPLY_RULE_SET = f"""
+SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest,
+       isFraud, isFlaggedFraud, event_time AT TIME ZONE 'UTC' AS event_time, source_file,
+       file_time AT TIME ZONE 'UTC' AS file_time
+FROM txn_landing WHERE {_survivors_before(len(_RULES) + 1)}"""

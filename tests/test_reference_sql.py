@@ -31,6 +31,9 @@ CASES = [
     ("stream_late_drop_count", ref.STREAM_LATE_DROP_COUNT),
     ("rule_report", ref.RULE_REPORT),
     ("rule_profile", ref.RULE_PROFILE),
+    ("rule_report_by_file", ref.RULE_REPORT_BY_FILE),
+    ("fail_rule_check", ref.FAIL_RULE_CHECK),
+    ("apply_rule_set", ref.APPLY_RULE_SET),
 ]
 
 
