@@ -185,7 +185,7 @@ WHERE step IS NULL OR amount IS NULL OR file_time = first_batch"""
 _STREAM_PAIRS = f"""
 WITH {_SILVER.strip()},
 files AS (
-    SELECT source_file, row_number() OVER (ORDER BY min(file_time), source_file) AS batch
+    SELECT source_file, (row_number() OVER (ORDER BY min(file_time), source_file) - 1) // 1 AS batch
     FROM txn_landing GROUP BY source_file
 ),
 timed AS (
@@ -218,6 +218,12 @@ SELECT nameOrig, transaction_type, transaction_date, tx_count, total_amount, avg
 FROM scored
 WHERE window_end <= (SELECT max(event_time) FROM timed) - INTERVAL 2 HOUR"""
 
+# The same stream with ten landing files per micro-batch.
+STREAM_VELOCITY_BATCHED = STREAM_VELOCITY.replace(
+    "(row_number() OVER (ORDER BY min(file_time), source_file) - 1) // 1 AS batch",
+    "(row_number() OVER (ORDER BY min(file_time), source_file) - 1) // 10 AS batch",
+)
+
 STREAM_ALERTS = f"""
 SELECT * FROM ({STREAM_VELOCITY}) v WHERE is_suspicious"""
 
@@ -302,3 +308,21 @@ SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, ol
        isFraud, isFlaggedFraud, event_time AT TIME ZONE 'UTC' AS event_time, source_file,
        file_time AT TIME ZONE 'UTC' AS file_time
 FROM txn_landing WHERE {_survivors_before(len(_RULES) + 1)}"""
+
+CSV_EXPORT_CHUNKED = """
+SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest,
+       isFraud, isFlaggedFraud
+FROM txn_landing"""
+
+# Rows removed by the drop rules, each with the first drop rule removing it.
+SILVER_QUARANTINE = f"""
+SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest,
+       isFraud, isFlaggedFraud, event_time AT TIME ZONE 'UTC' AS event_time, source_file,
+       file_time AT TIME ZONE 'UTC' AS file_time,
+       CASE WHEN NOT coalesce(nameOrig IS NOT NULL, false) THEN 3
+            WHEN NOT coalesce(nameDest IS NOT NULL, false) THEN 4
+            ELSE 6 END::BIGINT AS rule_seq,
+       CASE WHEN NOT coalesce(nameOrig IS NOT NULL, false) THEN 'non_null_origin'
+            WHEN NOT coalesce(nameDest IS NOT NULL, false) THEN 'non_null_destination'
+            ELSE 'valid_flagged_fraud' END AS rule_name
+FROM txn_landing WHERE NOT ({_survivors_before(len(_RULES) + 1)})"""

@@ -34,6 +34,9 @@ CASES = [
     ("rule_report_by_file", ref.RULE_REPORT_BY_FILE),
     ("fail_rule_check", ref.FAIL_RULE_CHECK),
     ("apply_rule_set", ref.APPLY_RULE_SET),
+    ("stream_velocity_batched", ref.STREAM_VELOCITY_BATCHED),
+    ("csv_export_chunked", ref.CSV_EXPORT_CHUNKED),
+    ("silver_quarantine", ref.SILVER_QUARANTINE),
 ]
 
 
