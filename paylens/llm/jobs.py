@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import token_counts, word_bpe
-from paylens.llm.shared import read_table, word_count
+from paylens.llm import mixing, sharding, token_counts, warc, word_bpe
+from paylens.llm.shared import read_table, word_count, written
 
 
 def vocabulary_path(name: str) -> str:
@@ -39,3 +39,35 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mixing.mix_sources(sized).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near equal bytes."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    sharded = sharding.shard_documents(written(docs, "fingerprints"), ["size", "text_crc32", "text_hash"])
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive record says, after writing and reading archives."""
+    return warc.archive_pages(read_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

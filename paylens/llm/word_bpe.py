@@ -48,7 +48,7 @@ class WordBpe:
     A worker remembers the last ``cache_words`` to twice as many distinct words.
     """
 
-    def __init__(self, content: str, cache_words: int = 400_000):
+    def __init__(self, content: str, cache_words: int = 250_000):
         spec = json.loads(content)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
@@ -66,8 +66,8 @@ class WordBpe:
             plain = token.removesuffix(self.end)
             self.reach[plain[:3]] = max(self.reach.get(plain[:3], 0), len(plain))
         self.letters = _byte_letters()
-        self.cache: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}  # token ids as 32-bit numbers
+        self.older: dict[str, bytes] = {}
         self.cache_words = cache_words
 
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -199,9 +199,9 @@ class WordBpe:
                     w = "".join(map(self.letters.__getitem__, w.encode()))
                 found.append(words.setdefault(w, len(words)))
             parts.append(found)
-        ids = self.encode_words(list(words))
+        ids = [np.array(w, np.int32).tobytes() for w in self.encode_words(list(words))]
         for chunk, found in zip(chunks, parts):
-            self.cache[chunk] = tuple(ids[found[0]]) if len(found) == 1 else tuple(chain.from_iterable(ids[k] for k in found))
+            self.cache[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[k] for k in found])
 
     def _chunks(self, text: str) -> list[str]:
         if any(c in text for c in _SEPARATORS):
@@ -219,12 +219,12 @@ class WordBpe:
         chunked = [self._pieces(t) if t else [] for t in texts]
         if len(self.cache) > self.cache_words:
             self.older, self.cache = self.cache, {}
-        self.cache.update({s: (i,) for s, i in self.special.items()})
+        self.cache.update({s: np.int32(i).tobytes() for s, i in self.special.items()})
         if unseen := set(chain.from_iterable(chunked)).difference(self.cache):
             self.cache.update({c: self.older[c] for c in unseen if c in self.older})
             self._learn([c for c in unseen if c not in self.older])
         look = self.cache.__getitem__
-        return [np.array(list(chain.from_iterable(map(look, c))), np.int32) for c in chunked]
+        return [np.frombuffer(b"".join(map(look, c)), np.int32) for c in chunked]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids: their vocabulary entries, joined by spaces."""
@@ -252,14 +252,14 @@ class Tokenizer:
 
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _loaded(shared)
-            for column in columns:
-                ids = [row for part in slices(column) for row in bpe.encode(part.to_pylist())]
+            for part in (part for column in columns for part in slices(column)):
+                ids = bpe.encode(part.to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _loaded(shared)
-            for column in columns:
+            for column in (whole.slice(k, 500) for whole in columns for k in range(0, len(whole), 500)):
                 ends, flat = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
                 yield pa.array([bpe.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
