@@ -1,0 +1,34 @@
+"""Connected components of a table of links, wholly inside Spark."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paylens.llm.shared import written
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Rows (node, component) for every node that isn't its component's smallest.
+
+    ``links`` has the columns a and b. Every round hangs each node's neighbours
+    under the smallest one that it sees, first the larger neighbours and then
+    the smaller ones, so the longest path shrinks by a constant factor until
+    all nodes hang directly under their component's smallest. Links are only
+    ever joined on one node at a time and never gathered into a list.
+    """
+    edges = written(
+        links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct(),
+        "links",
+    )
+    state = None
+    while (now := tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())) != state:
+        state = now
+        both = edges.union(edges.select("low", "node"))
+        least = both.groupBy("node").agg(F.min("low").alias("seen")).select("node", F.least("node", "seen").alias("top"))
+        hung = both.join(least, "node").where("low > node").select(F.col("low").alias("node"), F.col("top").alias("low"))
+        edges = written(hung.distinct(), "links-up")
+        least = edges.groupBy("node").agg(F.min("low").alias("top"))
+        moved = edges.join(least, "node").where("low != top").select(F.col("low").alias("node"), F.col("top").alias("low"))
+        edges = written(moved.union(least).distinct(), "links-down")
+    return edges.select("node", F.col("low").alias("component"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import mixing, sharding, token_counts, warc, word_bpe
+from paylens.llm import mixing, near_duplicates, sharding, token_counts, warc, word_bpe
 from paylens.llm.shared import read_table, word_count, written
 
 
@@ -71,3 +71,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archive_pages(read_table(spark, data_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by shingles of four words."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.shared import written
+from paylens.llm.shared import partitions_for, written
 from paylens.workspace import shared_root
 
 #: Magic number of the skippable frame for dictionaries in .warc.zst files.
@@ -211,7 +211,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         ("url", pa.string()), ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ])
-    return archives.select("archive").distinct().mapInArrow(read, RECORD)
+    names = archives.select("archive").distinct()
+    return names.repartition(partitions_for(names), "archive").mapInArrow(read, RECORD)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
