@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import mixing, near_duplicates, sharding, token_counts, warc, word_bpe
+from paylens.llm import (
+    exact_search,
+    language_model,
+    mixing,
+    near_duplicates,
+    nearest,
+    sharding,
+    token_counts,
+    warc,
+    word_bpe,
+)
 from paylens.llm.shared import read_table, word_count, written
 
 
@@ -76,3 +86,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by shingles of four words."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)
+
+
+def nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best whole-number inner products for every hundredth vector."""
+    table = read_table(spark, data_dir, "embeddings").where(exact_search.usable(F.col("embedding")))
+    vectors = table.select("vec_id", exact_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return exact_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def nearest_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty near-best inner products for every twentieth vector."""
+    table = read_table(spark, data_dir, "embeddings").where(exact_search.usable(F.col("embedding")))
+    vectors = table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it is like trusted text."""
+    labels = read_table(spark, data_dir, "labels")
+    judged = language_model.judge_documents(
+        read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"),
+        labels.where("quality = 1 AND toxic = 0"),
+    )
+    return judged.select("doc_id", "lang", "perplexity", "accepted")
