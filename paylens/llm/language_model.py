@@ -130,12 +130,11 @@ def judge_documents(
     ones are replaced.
     """
     docs = docs.drop("perplexity", "accepted")
-    good = docs.join(trusted.where("doc_id IS NOT NULL").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = train(good)
+    # Labels grow with the corpus, so they are never sent to all tasks, even while they are few.
+    good = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().hint("merge")
+    model = train(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
     scored = docs.withColumn("perplexity", perplexity(docs, model, F.col("text")))
-    known = written(
-        good.select("lang", perplexity(docs, model, F.col("text")).alias("perplexity")), "trusted-perplexity"
-    )
+    known = written(scored.select("doc_id", "lang", "perplexity"), "perplexities").join(good, "doc_id", "left_semi")
     ends = F.percentile_approx("perplexity", F.array(F.lit(low), F.lit(high)), F.lit(100_000))
     overall = known.agg(ends).first()[0] or [0.0, float("inf")]
     limits = known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("__lang")).agg(ends.alias("__ends"))
