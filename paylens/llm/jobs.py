@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paylens.llm import (
     exact_search,
     language_model,
+    line_dedup,
     mixing,
     near_duplicates,
     nearest,
@@ -110,3 +111,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.where("quality = 1 AND toxic = 0"),
     )
     return judged.select("doc_id", "lang", "perplexity", "accepted")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines that an earlier line of the corpus already says."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    repeats = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line_no")).alias("repeated_lines")
+    )
+    none = F.array().cast("array<int>")
+    return docs.select("doc_id").join(repeats, "doc_id", "left").select(
+        "doc_id", F.coalesce("repeated_lines", none).alias("repeated_lines")
+    )
