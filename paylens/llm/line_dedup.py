@@ -32,17 +32,24 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     return lines.select("*", F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b"))
 
 
-def _tokens(line: Column, width: int) -> Column:
-    """Distinct hashes of all ``width``-word shingles, none for shorter lines.
+def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
+    """Adds ``tokens``: distinct hashes of all ``width``-word shingles of a line.
 
-    Hashes of neighbours are hashed together step by step, so that each step
-    passes over the whole array at once.
+    Hashes of neighbours are hashed together: words to pairs, then pairs that
+    stand two apart to fours, and so on. Each array is a column of its own, so
+    that it is computed once. Lines of fewer words have no tokens.
     """
-    words = F.transform(F.array_remove(F.split(line, _BLANKS), ""), lambda w: F.xxhash64(w))
-    shingles = words
-    for k in range(2, width + 1):
-        shingles = F.zip_with(shingles, F.slice(words, F.lit(k), F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(F.slice(shingles, F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(0))))
+    words = F.transform(F.array_remove(F.split("line", _BLANKS), ""), lambda w: F.xxhash64(w))
+    lines, have = lines.withColumn("hashes", words), 1
+    count = F.size("words")
+    lines = lines.withColumn("words", F.col("hashes"))
+    while have < width:
+        step = min(have, width - have)
+        later = F.slice("hashes", F.lit(1 + step), F.size("hashes"))
+        lines = lines.withColumn("hashes", F.zip_with("hashes", later, lambda a, b: F.xxhash64(a, b)))
+        have += step
+    whole = F.slice("hashes", F.lit(1), F.greatest(count - (width - 1), F.lit(0)))
+    return lines.withColumn("tokens", F.array_distinct(whole)).drop("hashes", "words")
 
 
 def _prefix(size: Column, percent: int) -> Column:
@@ -57,11 +64,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
     doc_id count as one document; rows without one take no part.
     """
     size = F.size("tokens")
-    lines = _lines(docs, text).withColumn("tokens", _tokens(F.col("line"), width)).where(size > 0)
-    lines = written(
-        lines.select("doc_id", "line_no", *_LINE, F.slice(F.sort_array("tokens"), F.lit(1), _prefix(size, percent)).alias("first_tokens")),
-        "lines",
-    )
+    lines = _with_tokens(_lines(docs, text), width).withColumn("tokens", F.sort_array("tokens"))
+    first_tokens = F.slice("tokens", F.lit(1), _prefix(size, percent)).alias("first_tokens")
+    lines = written(lines.select("doc_id", "line_no", *_LINE, first_tokens), "lines").where(F.size("first_tokens") > 0)
     place = F.struct("doc_id", "line_no")
     firsts = written(lines.groupBy(*_LINE).agg(F.min(place).alias("first")), "first-lines")
 
@@ -72,13 +77,14 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
 
     chosen = firsts.join(likely, "line_a", "left_semi").select("first.*")
     sets = _lines(docs, text).join(chosen, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    sets = written(sets.select(place.alias("place"), _tokens(F.col("line"), width).alias("tokens")), "line-sets")
+    sets = written(_with_tokens(sets, width).select(place.alias("place"), "tokens"), "line-sets")
 
     tokens = sets.select("place", size.alias("size"), F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times"))
-    by_rarity = Window.partitionBy("place").orderBy("times", "token")
-    rare = tokens.join(counts, "token").withColumn("at", F.row_number().over(by_rarity))
-    rare = written(rare.where((F.col("at") <= _prefix(F.col("size"), percent)) & (F.col("times") > 1)), "rare-tokens")
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    line = Window.partitionBy("place")  # tokens of no other line come first, and only their number matters
+    alone = F.col("size") - F.count(F.lit(1)).over(line)
+    rare = tokens.join(counts, "token").withColumn("at", alone + F.row_number().over(line.orderBy("times", "token")))
+    rare = written(rare.where(F.col("at") <= _prefix(F.col("size"), percent)), "rare-tokens")
 
     x, y = rare.alias("x"), rare.alias("y")
     needed = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
