@@ -42,8 +42,8 @@ def flat_words(column: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(borders, start, "right") - 1)
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
-    """Consecutive slices of some megabytes, or of one row if that is longer."""
+def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """Consecutive slices of about a megabyte, or of one row if that is longer."""
     _, borders = text_bytes(column)
     at = 0
     while at < len(column):

@@ -77,11 +77,12 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
 
     chosen = firsts.join(likely, "line_a", "left_semi").select("first.*")
     sets = _lines(docs, text).join(chosen, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    sets = written(_with_tokens(sets, width).select(place.alias("place"), "tokens"), "line-sets")
+    number = F.monotonically_increasing_id().alias("line")  # fixed from here on, as the rows are written
+    sets = written(_with_tokens(sets, width).select(number, place.alias("place"), "tokens"), "line-sets")
 
-    tokens = sets.select("place", size.alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.select("line", size.alias("size"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    line = Window.partitionBy("place")  # tokens of no other line come first, and only their number matters
+    line = Window.partitionBy("line")  # tokens of no other line come first, and only their number matters
     alone = F.col("size") - F.count(F.lit(1)).over(line)
     rare = tokens.join(counts, "token").withColumn("at", alone + F.row_number().over(line.orderBy("times", "token")))
     rare = written(rare.where(F.col("at") <= _prefix(F.col("size"), percent)), "rare-tokens")
@@ -89,14 +90,16 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
     x, y = rare.alias("x"), rare.alias("y")
     needed = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
     pairs = x.join(y, F.expr(
-        f"x.token = y.token AND x.place < y.place"
+        f"x.token = y.token AND x.line < y.line"
         f" AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
         f" AND 1 + least(x.size - x.at, y.size - y.at) >= {needed}"
-    )).select(F.col("x.place").alias("early"), F.col("y.place").alias("late")).distinct()
-    pairs = pairs.join(sets.toDF("early", "early_tokens"), "early").join(sets.toDF("late", "late_tokens"), "late")
-    both = F.size(F.array_intersect("early_tokens", "late_tokens"))
-    either = F.size("early_tokens") + F.size("late_tokens") - both
-    later = pairs.where(100 * both >= percent * either).select(F.col("late").alias("first")).distinct()
+    )).select(F.col("x.line").alias("one"), F.col("y.line").alias("other")).distinct()
+    for side in ("one", "other"):
+        pairs = pairs.join(sets.toDF(side, f"{side}_place", f"{side}_tokens"), side)
+    both = F.size(F.array_intersect("one_tokens", "other_tokens"))
+    either = F.size("one_tokens") + F.size("other_tokens") - both
+    later = pairs.where(100 * both >= percent * either)
+    later = later.select(F.greatest("one_place", "other_place").alias("first")).distinct()
 
     matched = firsts.join(later.withColumn("matched", F.lit(True)), "first", "left")
     again = lines.join(matched, _LINE).where(F.col("matched") | (place != F.col("first")))
