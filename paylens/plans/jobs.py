@@ -118,6 +118,8 @@ def silver_clean(
     folder = f"{staging_root.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     kept.write.mode("errorifexists").parquet(folder)
     report = quality.report_from_counts(rule_obs.get, attached)
+    for counts in report:
+        log.info("rule counts: %s", counts)
     quality.raise_on_failures(report, attached)
     publish_location(spark, table, folder, layer="silver", comment=comment)
     return SilverResult(int(row_obs.get.get("rows", 0)), report)

@@ -139,6 +139,8 @@ def fail_rule_check(spark: SparkSession, data_dir: str, raise_on_fail: bool = Tr
     counts = quality.fail_rule_counts(landing(spark, data_dir), rule_list)
     if raise_on_fail:
         rows = [r.asDict() for r in counts.collect()]
+        for row in rows:
+            log.info("fail rule check: %s", row)
         quality.raise_on_failures(
             [{"rule_seq": r["rule_seq"], "false_count": r["would_fail"]} for r in rows], rule_list
         )

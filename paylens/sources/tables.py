@@ -79,11 +79,18 @@ def publish_location(spark: SparkSession, table: str, folder: str, layer: str |
                      comment: str | None = None) -> None:
     """Points ``table`` at a folder of Parquet files written and checked
     beforehand: a catalog change only, so readers switch from the old
-    content to the new at once and no data is copied. A table that
-    already points elsewhere keeps its old files, which older readers may
-    still be reading."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+    content to the new at once and no data is copied. The old files stay,
+    as older readers may still be reading them; clear them by age. Only a
+    table whose columns change is dropped and made anew."""
+    same = spark.catalog.tableExists(table) and (
+        spark.table(table).dtypes == spark.read.parquet(folder).dtypes
+    )
+    if same:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
     if layer or comment:
         tag_table(spark, table, layer=layer, comment=comment)
 
@@ -160,13 +167,13 @@ def compact(
     """Rewrites a Parquet table made of many small files into few large ones
     at ``target_path``, rows unchanged, and returns the file count asked for.
 
-    The count is ``max(1, ceil(bytes / target_file_bytes))``; a round-robin
-    repartition to that count gives balanced files. The source files stay in
-    place, so readers of the old location are not disturbed.
+    The count is at most ``max(1, ceil(bytes / target_file_bytes))``. Tasks
+    read several small files each and nothing is shuffled. The source files
+    stay in place, so readers of the old location are not disturbed.
     """
     total, _ = data_size(spark, source_path)
     n_files = max(1, math.ceil(total / target_file_bytes))
-    spark.read.parquet(source_path).repartition(n_files).write.mode("errorifexists").parquet(target_path)
+    spark.read.parquet(source_path).coalesce(n_files).write.mode("errorifexists").parquet(target_path)
     return n_files
 
 

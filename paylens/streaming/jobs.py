@@ -23,7 +23,6 @@ from paylens.plans.jobs import GOLD_CLUSTER, SILVER_STAMPED_COLUMNS, silver_rows
 from paylens.schema import DAILY_REPORT_COLUMNS
 from paylens.settings import DEFAULT_SETTINGS, Settings
 from paylens.sources.tables import overwrite_partitions, tag_table, write_table
-from paylens.streaming.exact_velocity import exact_velocity_stream
 
 log = logging.getLogger(__name__)
 
@@ -116,20 +115,19 @@ def start_velocity_stream(
     settings: Settings = DEFAULT_SETTINGS,
     trigger: str = DEFAULT_SETTINGS.trigger_interval,
     alerts_only: bool = False,
-    exact_late_filter: bool = False,
 ) -> StreamingQuery:
     """Cleans and masks landing rows, keeps velocity windows as state and
     appends each window to ``table`` once the watermark closes it. With
     ``alerts_only`` only suspicious windows are appended (the alert sink).
     The query's progress reports ``numRowsDroppedByWatermark`` per batch.
 
-    ``exact_late_filter`` swaps Spark's windowed aggregation for the custom
-    stateful operator of ``paylens.streaming.exact_velocity``, which drops
-    late pairs against the watermark of all earlier micro-batches (Spark's
-    own operator uses the batch before the current one)."""
-    use_rocksdb_state(landing.sparkSession)
-    silver = silver_rows(landing, settings)
-    scored = exact_velocity_stream(silver, settings) if exact_late_filter else velocity_stream(silver, settings)
+    Late rows are judged by the watermark of all earlier micro-batches. Spark
+    does that for queries with a single stateful operator, if told that there
+    are no more; otherwise its filter lags one batch behind."""
+    spark = landing.sparkSession
+    use_rocksdb_state(spark)
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    scored = velocity_stream(silver_rows(landing, settings), settings)
     if alerts_only:
         scored = scored.where(F.col("is_suspicious"))
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -177,51 +175,35 @@ class SilverMerge:
     each micro-batch (a fail rule stops the stream), then clean, mask and
     insert-only merge them into the silver table.
 
-    Exactly once across restarts: inserted rows carry the micro-batch id in
-    ``merge_batch``, and a batch id is recorded in the merge log after its
-    rows are appended. A batch that runs again is skipped when the log has
-    it, or when the table already holds rows of it (the append finished but
-    the log write did not); Parquet min/max statistics on ``merge_batch`` let
-    that check skip every file written by other batches.
+    Each micro-batch has a partition of its own, ``merge_batch``. A batch that
+    runs again, after a crash that left all, part or none of its rows, is
+    compared with the other batches only and replaces that partition. Stored
+    rows outside the batch's range of steps can't match, so Parquet statistics
+    let the comparison skip their files.
     """
 
-    def __init__(self, table: str, log_table: str, rules: list[quality.Rule], settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, table: str, rules: list[quality.Rule], settings: Settings = DEFAULT_SETTINGS):
         self.table = table
-        self.log_table = log_table
         self.rules = quality.select_rules(rules, settings.silver_rules)
         self.settings = settings
 
-    def ensure_tables(self, spark: SparkSession, schema) -> None:
+    def ensure_table(self, spark: SparkSession, schema) -> None:
         if not spark.catalog.tableExists(self.table):
             empty = spark.createDataFrame([], schema).withColumn("merge_batch", F.lit(None).cast("bigint"))
-            empty.write.format("parquet").saveAsTable(self.table)
+            empty.write.format("parquet").partitionBy("merge_batch").saveAsTable(self.table)
             tag_table(spark, self.table, layer="silver", comment="Validated, pseudonymized transactions")
-        if not spark.catalog.tableExists(self.log_table):
-            spark.createDataFrame([], "batch_id bigint").write.format("parquet").saveAsTable(self.log_table)
-
-    def _seen(self, spark: SparkSession, table: str, col: str, batch_id: int) -> bool:
-        return spark.table(table).where(F.col(col) == F.lit(batch_id)).limit(1).count() > 0
-
-    def _log(self, spark: SparkSession, batch_id: int) -> None:
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").format("parquet").saveAsTable(
-            self.log_table
-        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self._seen(spark, self.log_table, "batch_id", batch_id):
-            log.info("batch %d already merged", batch_id)
-            return
-        if self._seen(spark, self.table, "merge_batch", batch_id):
-            self._log(spark, batch_id)
-            return
         if "ingestion_timestamp" not in batch.columns:
             batch = cleanse.stamp_ingestion(batch)
         checked = quality.apply_rules(batch, self.rules).rows
         rows = cleanse.stamp_processing(silver_rows(checked, self.settings)).select(*SILVER_STAMPED_COLUMNS)
-        new = merge.insert_only_rows(rows, spark.table(self.table), self.settings.merge_keys)
-        write_table(new.withColumn("merge_batch", F.lit(batch_id).cast("bigint")), self.table, mode="append")
-        self._log(spark, batch_id)
+        first, last = rows.agg(F.min("step"), F.max("step")).first()
+        others = batch.sparkSession.table(self.table).where(
+            (F.col("merge_batch") != batch_id) & F.col("step").between(F.lit(first), F.lit(last))
+        )
+        new = merge.insert_only_rows(rows, others, self.settings.merge_keys)
+        overwrite_partitions(new.withColumn("merge_batch", F.lit(batch_id).cast("bigint")), self.table)
 
 
 def start_silver_merge_stream(
@@ -235,23 +217,20 @@ def start_silver_merge_stream(
     return _trigger(writer, trigger).start()
 
 
-def running_daily_report(silver_stream: DataFrame, rsd: float = 0.02) -> DataFrame:
+def running_daily_report(silver_stream: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """The daily report as running state with no watermark (late rows always
     count). Exact distinct counts cannot be kept on a stream, so senders and
-    recipients are HyperLogLog++ estimates with relative error ``rsd``.
-
-    Each sketch costs 2^p registers per group in every partial aggregate and
-    in the state store; 2% keeps that at about 3 KB (1% quadruples it and
-    was ten times slower per micro-batch here), and below a few thousand
-    distinct values the estimate is near exact.
+    recipients are estimated by HyperLogLog sketches of 2^``sketch_bits``
+    registers. With 14 the standard error is under 1%, and small numbers are
+    exact.
     """
     grouped = silver_stream.withColumnRenamed("type", "transaction_type").groupBy(
         "transaction_date", "transaction_type"
     )
     agg = grouped.agg(
         *reports.daily_measures(),
-        F.approx_count_distinct("nameOrig", rsd).alias("unique_originators"),
-        F.approx_count_distinct("nameDest", rsd).alias("unique_recipients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("nameOrig", sketch_bits)).alias("unique_originators"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("nameDest", sketch_bits)).alias("unique_recipients"),
     )
     return reports.with_rates(agg).select(*DAILY_REPORT_COLUMNS)
 

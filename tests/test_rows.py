@@ -2,6 +2,8 @@
 scores, windows and reports."""
 
 import datetime as dt
+import hashlib
+import logging
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,17 +35,17 @@ def txn(step, type_, amount, orig, dest, fraud=0, flag=0, bal=1000.0):
     return (step, type_, amount, orig, bal, bal, dest, bal, bal, fraud, flag)
 
 
-# Made-up accounts and amounts for the tests: eight rows covering the edge
-# cases of the cleaning filters and the rules.
+# Made up for the tests: four clean rows, and one for each way to be dirty.
 DIRTY = [
-    txn(1, "TRANSFER", 325689.45, "C1000000001", "C2000000001", 0, 1),
-    txn(2, "PAYMENT", 45230.10, "C1000000002", "M2000000002", 0, 0),
-    txn(3, "TRANSFER", 5000000.0, "C1000000003", "C2000000003", 1, 1),
-    txn(4, "CASH_OUT", 0.0, "C1000000004", "C2000000004", 0, 0),
-    txn(5, "INVALID_TYPE", 10000.0, "C1000000005", "C2000000005", 0, 0),
-    txn(6, "TRANSFER", -5000.0, "C1000000006", "C2000000006", 0, 0),
-    txn(7, None, 75000.0, None, None, 0, 0),
-    txn(8, "TRANSFER", 3250000.0, "C1000000008", "C2000000008", 1, 0),
+    txn(12, "CASH_OUT", 18250.40, "C31", "C77", 1, 0),
+    txn(12, "DEBIT", 640.75, "C32", "M78"),
+    txn(13, "CASH_OUT", 412000.0, "C33", "C79"),
+    txn(14, "payment", 99.9, "C34", "M80"),
+    txn(15, "CASH_IN", -7.25, "C35", "C81"),
+    txn(15, "PAYMENT", 310.0, None, "M82"),
+    txn(16, "TRANSFER", 27.6, "C36", None),
+    txn(17, "CASH_OUT", 5100.25, "C31", "C83", 1, 1),
+    txn(18, None, 12.0, "C37", "C84", 0, 2),
 ]
 
 
@@ -55,18 +57,18 @@ def dirty(spark):
 def test_ordered_rule_counts_and_survivors(dirty):
     report = {r["name"]: r for r in quality.rule_report(dirty, SHIPPED_RULES).collect()}
     false_counts = [report[r.name]["false_count"] for r in SHIPPED_RULES]
-    assert false_counts == [2, 1, 1, 0, 0, 0, 0, 1]
+    assert false_counts == [1, 1, 1, 1, 0, 1, 0, 1]
     assert report["valid_transaction_type"]["null_count"] == 1
-    assert report["non_null_destination"]["rows_seen"] == 7
+    assert report["non_null_destination"]["rows_seen"] == 8
     assert report["non_null_origin"]["dropped"] == 1
     outcome = quality.apply_rules(dirty, SHIPPED_RULES)
-    assert outcome.rows.count() == 7
-    assert outcome.dropped() == {"non_null_origin": 1, "non_null_destination": 0, "valid_flagged_fraud": 0}
+    assert outcome.rows.count() == 6
+    assert outcome.dropped() == {"non_null_origin": 1, "non_null_destination": 1, "valid_flagged_fraud": 1}
 
 
 def test_rule_profile_counts_each_rule_alone(dirty):
     prof = {r["name"]: r for r in quality.rule_profile(dirty, SHIPPED_RULES).collect()}
-    assert prof["non_null_destination"]["false_count"] == 1  # alone, row 7 is still there
+    assert prof["valid_flagged_fraud"]["pass_count"] == 8  # rows that earlier rules drop are still there
     for r in prof.values():
         assert r["pass_count"] + r["false_count"] + r["null_count"] == len(DIRTY)
 
@@ -91,18 +93,18 @@ def test_effective_action():
         "drop", "fail", "warn", "warn", "warn", "warn"]
 
 
-def test_silver_keeps_clean_rows_all_high_value(dirty):
+def test_silver_keeps_clean_rows(dirty):
     silver = jobs.silver_rows(jobs.bronze_rows(dirty.withColumn("event_time", F.lit(None).cast("timestamp"))))
     rows = silver.collect()
-    assert len(rows) == 4
-    assert all(r["is_high_value"] for r in rows)
+    assert sorted((r["amount"], r["is_high_value"]) for r in rows) == [
+        (640.75, False), (5100.25, False), (18250.4, True), (412000.0, True)]
 
 
 def test_digests(spark):
-    df = spark.createDataFrame([("C1234567",), ("M9876543",), (None,), ("C123",), ("M123",), ("1C2M3",)], "id string")
+    df = spark.createDataFrame([("C5550001",), ("M42",), (None,), ("C123",), ("M123",), ("1C2M3",)], "id string")
     got = [r[0] for r in df.select(hash_account("id")).collect()]
-    assert got[0] == "8bb0cf6eb9b17d0f7d22b456f121257dc1254e1f01665370476383ea776df414"
-    assert got[1] == "3deaa5418cef4f488068cc6011a802b2b37cadd3afce80674778c25e21f2fb1c"
+    assert got[0] == hashlib.sha256(b"5550001").hexdigest()
+    assert got[1] == hashlib.sha256(b"42").hexdigest()
     assert got[2] is None
     assert got[3] == got[4] == got[5]
 
@@ -159,16 +161,15 @@ def test_window_edge_and_midnight(spark):
 def test_daily_report_on_dirty_rows(spark, dirty):
     timed = dirty.withColumn("event_time", F.lit(dt.datetime(2025, 6, 1, 12)).cast("timestamp"))
     report = {r["transaction_type"]: r for r in reports.daily_report(jobs.silver_rows(jobs.bronze_rows(timed))).collect()}
-    tr = report["TRANSFER"]
-    assert tr["total_transactions"] == 3
-    assert tr["total_volume"] == pytest.approx(8575689.45)
-    assert tr["avg_transaction_amount"] == pytest.approx(2858563.15)
-    assert (tr["fraud_transactions"], tr["legitimate_transactions"]) == (2, 1)
-    assert tr["fraud_volume"] == pytest.approx(8250000.0)
-    assert (tr["unique_originators"], tr["unique_recipients"]) == (3, 3)
-    assert tr["fraud_rate"] == pytest.approx(2 / 3)
-    pay = report["PAYMENT"]
-    assert (pay["total_transactions"], pay["fraud_rate"], pay["fraud_volume_rate"]) == (1, 0.0, 0.0)
+    out = report["CASH_OUT"]
+    assert (out["total_transactions"], out["fraud_transactions"], out["legitimate_transactions"]) == (3, 2, 1)
+    assert out["total_volume"] == pytest.approx(435350.65)
+    assert out["avg_transaction_amount"] == pytest.approx(435350.65 / 3)
+    assert out["fraud_volume"] == pytest.approx(23350.65)
+    assert (out["unique_originators"], out["unique_recipients"]) == (2, 3)
+    assert out["fraud_rate"] == pytest.approx(2 / 3)
+    debit = report["DEBIT"]
+    assert (debit["total_transactions"], debit["fraud_rate"], debit["fraud_volume_rate"]) == (1, 0.0, 0.0)
 
 
 def test_null_label_counts_in_neither(spark):
@@ -229,3 +230,29 @@ def test_single_pass_silver_build_checks_rules_and_keeps_old_table_on_failure(sp
     assert spark.table(table).count() == 4
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     assert props.get("layer") == "silver"
+
+
+def test_rule_counts_are_reported(spark, dirty, caplog):
+    from paylens.workspace import Workspace
+
+    ws = Workspace(spark)
+    timed = dirty.withColumn("event_time", F.lit(dt.datetime(2025, 6, 1, 12)).cast("timestamp"))
+    bronze = jobs.bronze_rows(timed.withColumns({"file_time": F.col("event_time"), "source_file": F.lit("f")}))
+    caplog.set_level(logging.INFO)
+    jobs.silver_clean(bronze, SHIPPED_RULES, ws.table("clean"), full_rules=True, staging_root=ws.path("staged"))
+    told = [r.getMessage() for r in caplog.records if r.getMessage().startswith("rule counts")]
+    assert len(told) == len(SHIPPED_RULES)
+    assert any("high_value_flag_consistency" in t and "'false_count': 1" in t for t in told)
+
+
+def test_published_table_replaces_managed_and_staged_content(spark):
+    from paylens.sources.tables import publish_location
+    from paylens.workspace import Workspace
+
+    ws = Workspace(spark)
+    table = ws.table("published")
+    spark.range(3).write.saveAsTable(table)
+    for rows in (5, 7):
+        spark.range(rows).write.parquet(ws.path(f"folder-{rows}"))
+        publish_location(spark, table, ws.path(f"folder-{rows}"), layer="silver")
+        assert spark.table(table).count() == rows

@@ -90,7 +90,7 @@ def spark_schema(spark):
 def run_velocity(spark, folder, ws, name, files_per_batch=1, exact=False):
     table = ws.table(name)
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", files_per_batch)
-    q = streams.start_velocity_stream(stream, table, ws.checkpoint(name), trigger="once", exact_late_filter=exact)
+    q = streams.start_velocity_stream(stream, table, ws.checkpoint(name), trigger="once")
     q.awaitTermination()
     return q, spark.table(table)
 
@@ -198,9 +198,9 @@ def test_stream_silver_merge_equals_replay_and_sequential_merges(spark):
     folder = ws.local_dir("landing", "merge")
     land(folder, MERGE_FILES)
     rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
-    handler = streams.SilverMerge(ws.table("transactions_clean"), ws.table("merge_log"), rules)
+    handler = streams.SilverMerge(ws.table("transactions_clean"), rules)
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 1)
-    handler.ensure_tables(
+    handler.ensure_table(
         spark,
         jobs.silver_rows(jobs.bronze_rows(spark.read.parquet(folder)))
         .transform(lambda d: d.withColumns({"processed_timestamp": F.current_timestamp(), "delta_operation": F.lit("x")}))
@@ -245,8 +245,7 @@ def test_live_alert_sink_is_the_suspicious_subset(spark):
     land(folder, LATE_FILES + MERGE_FILES_LATE)
     table = ws.table("alerts")
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 1)
-    streams.start_velocity_stream(stream, table, ws.checkpoint("alerts"), trigger="once", alerts_only=True,
-                                  exact_late_filter=True).awaitTermination()
+    streams.start_velocity_stream(stream, table, ws.checkpoint("alerts"), trigger="once", alerts_only=True).awaitTermination()
     landing = spark.read.parquet(folder)
     expected = replay.replay_velocity(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 1))
     got = spark.table(table)
@@ -286,42 +285,51 @@ def test_replayed_micro_batches_are_not_counted_twice(spark):
     full = reports.daily_report(jobs.silver_rows(jobs.bronze_rows(landing)))
     assert spark_rows(spark.table(ws.table("daily")), full.columns)[0] == spark_rows(full)[0]
     rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
-    merge_handler = streams.SilverMerge(ws.table("clean"), ws.table("merge_log"), rules)
+    merge_handler = streams.SilverMerge(ws.table("clean"), rules)
     schema = (
         jobs.silver_rows(jobs.bronze_rows(landing))
         .withColumns({"processed_timestamp": F.current_timestamp(), "delta_operation": F.lit("x")})
         .select(*jobs.SILVER_STAMPED_COLUMNS)
         .schema
     )
-    merge_handler.ensure_tables(spark, schema)
+    merge_handler.ensure_table(spark, schema)
     merge_handler(landing, 0)
     once = spark.table(ws.table("clean")).count()
     merge_handler(landing, 0)
     assert spark.table(ws.table("clean")).count() == once
 
 
-def test_merge_append_without_log_entry_is_not_repeated(spark):
+def test_half_written_merge_batch_is_completed(spark):
+    from paylens.sources.tables import overwrite_partitions
+
     ws = Workspace(spark)
     folder = ws.local_dir("landing", "halfdone")
     land(folder, MERGE_FILES)
     landing = spark.read.parquet(folder)
-    rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
-    handler = streams.SilverMerge(ws.table("clean"), ws.table("merge_log"), rules)
+    handler = streams.SilverMerge(ws.table("clean"), [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")])
     schema = (
         jobs.silver_rows(jobs.bronze_rows(landing))
         .withColumns({"processed_timestamp": F.current_timestamp(), "delta_operation": F.lit("x")})
         .select(*jobs.SILVER_STAMPED_COLUMNS)
         .schema
     )
-    handler.ensure_tables(spark, schema)
+    handler.ensure_table(spark, schema)
     handler(landing, 7)
-    once = spark.table(ws.table("clean")).count()
-    # A restart after the append but before the log write: drop the log entry.
-    other_log = streams.SilverMerge(ws.table("clean"), ws.table("merge_log_lost"), rules)
-    other_log.ensure_tables(spark, schema)
-    other_log(landing, 7)
-    assert spark.table(ws.table("clean")).count() == once
-    assert spark.table(ws.table("merge_log_lost")).count() == 1
+    stored = lambda: spark.table(ws.table("clean"))
+    once = stored().count()
+    overwrite_partitions(stored().limit(1), ws.table("clean"))  # as a crash within the append would leave it
+    assert stored().count() == 1 < once
+    handler(landing, 7)
+    assert stored().count() == once
+
+
+def test_running_report_estimates_large_groups(spark):
+    rows = spark.range(60_000).selectExpr(
+        "'PAYMENT' AS type", "DATE '2025-06-01' AS transaction_date", "1.0D AS amount", "0 AS isFraud",
+        "true AS is_high_value", "concat('C', id) AS nameOrig", "concat('M', id) AS nameDest",
+    )
+    report = streams.running_daily_report(rows).first()
+    assert abs(report["unique_originators"] - 60_000) < 1_800 and abs(report["unique_recipients"] - 60_000) < 1_800
 
 
 def test_listener_reports_late_pairs_per_batch(spark):
