@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.flat_text import slices, text_bytes
-from paylens.llm.shared import written
+from paylens.llm.shared import resident, written
 
 ORDER = 4
 _START, _CAPITAL, _DIGIT, _SPACE, _BREAK, _STOP, _COMMA, _MARK, _ACCENTED = 0, *range(27, 35)
@@ -56,7 +56,8 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
     """Rows (gram, times) over all texts, summed within each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(SYMBOLS**ORDER, np.int64)
+        times = resident("gram-counts", lambda: np.zeros(SYMBOLS**ORDER, np.int64))
+        times[:] = 0
         for part in (part for batch in batches for part in slices(batch.column(0))):
             codes, _ = grams(part)
             times += np.bincount(codes, minlength=len(times))
@@ -103,12 +104,13 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def perplexity(docs: DataFrame, model: np.ndarray, text: Column) -> Column:
     """Perplexity per character of a text; NULL without any characters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, made = docs.sparkSession.sparkContext.broadcast(model), hash(model.tobytes())
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chances = resident(("gram-chances", made), lambda: shared.value)
         for part in (part for column in columns for part in slices(column)):
             codes, borders = grams(part)
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[codes], dtype=np.float64)])[borders]
+            sums = np.concatenate([[0.0], np.cumsum(chances[codes], dtype=np.float64)])[borders]
             size = np.diff(borders)
             yield pa.array(np.exp(-np.diff(sums) / np.maximum(size, 1)), mask=size == 0)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,3 +39,17 @@ def word_count(text: Column) -> Column:
 def partitions_for(df: DataFrame) -> int:
     """The session's shuffle partition count, for explicit repartitioning."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+_resident: dict[Hashable, Any] = {}
+
+
+def resident(key: Hashable, build: Callable[[], Any]) -> Any:
+    """An object that a Python worker keeps between its tasks.
+
+    A worker serves many operators in turn, so it keeps the latest one's only.
+    """
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = build()
+    return _resident[key]

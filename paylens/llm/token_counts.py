@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.flat_text import flat_words, slices
+from paylens.llm.shared import resident
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -103,9 +104,6 @@ class TokenCounter:
         return np.bincount(words.owner[order], tokens, len(column)).astype(np.int64)
 
 
-_BUILT: dict[int, TokenCounter] = {}
-
-
 def count_tokens(docs: DataFrame, vocabulary: list[bytes], text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Adds the number of greedy vocabulary tokens in ``text`` as a long.
 
@@ -116,12 +114,9 @@ def count_tokens(docs: DataFrame, vocabulary: list[bytes], text: str = "text", n
     shared = docs.sparkSession.sparkContext.broadcast((hash(tuple(vocabulary)), vocabulary))
 
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        key, entries = shared.value
-        if key not in _BUILT:
-            _BUILT.clear()
-            _BUILT[key] = TokenCounter(entries)
+        counter = resident(("token-counter", shared.value[0]), lambda: TokenCounter(shared.value[1]))
         for column in columns:
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *map(_BUILT[key].count, slices(column))]))
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *map(counter.count, slices(column))]))
 
     count.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(name, F.arrow_udf(count, "long")(F.col(text)))

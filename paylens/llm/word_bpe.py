@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.flat_text import slices
+from paylens.llm.shared import resident
 
 #: Python splits on these four control characters too, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -231,15 +232,9 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-_LOADED: dict[int, WordBpe] = {}
-
-
 def _loaded(shared) -> WordBpe:
-    """The worker's encoder for a broadcast vocabulary, built once."""
-    if shared.value[0] not in _LOADED:
-        _LOADED.clear()
-        _LOADED[shared.value[0]] = WordBpe(shared.value[1])
-    return _LOADED[shared.value[0]]
+    """The worker's encoder for a broadcast vocabulary."""
+    return resident(("word-bpe", shared.value[0]), lambda: WordBpe(shared.value[1]))
 
 
 class Tokenizer:
