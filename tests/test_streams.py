@@ -87,7 +87,7 @@ def spark_schema(spark):
     ).schema
 
 
-def run_velocity(spark, folder, ws, name, files_per_batch=1, exact=False):
+def run_velocity(spark, folder, ws, name, files_per_batch=1):
     table = ws.table(name)
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", files_per_batch)
     q = streams.start_velocity_stream(stream, table, ws.checkpoint(name), trigger="once")
@@ -127,44 +127,25 @@ def test_stream_velocity_restart_equals_one_run(spark):
     assert spark_rows(out)[0] == spark_rows(expected)[0]
 
 
-def test_batched_stream_counts_at_least_the_replay(spark):
-    """Spark filters late rows against the watermark of the micro-batch
-    before, so with several files per batch it keeps every pair the replay
-    keeps, and possibly more; every replayed window is emitted."""
-    ws = Workspace(spark)
-    folder = ws.local_dir("landing", "batched")
-    land(folder, LATE_FILES)
-    q, out = run_velocity(spark, folder, ws, "velocity", files_per_batch=2)
-    landing = spark.read.parquet(folder)
-    expected = replay.replay_velocity(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 2))
-    keys = ["nameOrig", "transaction_type", "transaction_date", "window_start"]
-    got = {tuple(r[k] for k in keys): r["tx_count"] for r in out.collect()}
-    want = {tuple(r[k] for k in keys): r["tx_count"] for r in expected.collect()}
-    assert set(want) <= set(got)
-    assert all(got[k] >= n for k, n in want.items())
-    late = replay.late_data_counts(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 2)).first()
-    assert sum(streams.dropped_by_watermark(q)) <= late["late_pairs"]
-
-
 @pytest.mark.parametrize("files_per_batch", [1, 2, 3])
-def test_exact_late_filter_stream_equals_replay(spark, files_per_batch):
+def test_stream_equals_replay_at_any_batch_size(spark, files_per_batch):
     ws = Workspace(spark)
     folder = ws.local_dir("landing", f"exact{files_per_batch}")
     land(folder, LATE_FILES + MERGE_FILES_LATE)
-    _, out = run_velocity(spark, folder, ws, "velocity", files_per_batch, exact=True)
+    _, out = run_velocity(spark, folder, ws, "velocity", files_per_batch)
     landing = spark.read.parquet(folder)
     expected = replay.replay_velocity(
         jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, files_per_batch))
     assert spark_rows(out)[0] == spark_rows(expected)[0]
 
 
-def test_exact_late_filter_survives_restart(spark):
+def test_late_filter_survives_restart(spark):
     ws = Workspace(spark)
     folder = ws.local_dir("landing", "exact_restart")
     land(folder, LATE_FILES[:2])
-    run_velocity(spark, folder, ws, "velocity", 1, exact=True)
+    run_velocity(spark, folder, ws, "velocity", 1)
     land(folder, LATE_FILES[2:] + MERGE_FILES_LATE, start_index=2)
-    _, out = run_velocity(spark, folder, ws, "velocity", 1, exact=True)
+    _, out = run_velocity(spark, folder, ws, "velocity", 1)
     landing = spark.read.parquet(folder)
     expected = replay.replay_velocity(jobs.silver_rows(jobs.bronze_rows(landing)), replay.file_batches(landing, 1))
     assert spark_rows(out)[0] == spark_rows(expected)[0]
