@@ -8,10 +8,11 @@
    the posterior probability of a sufficient similarity falls below a chosen
    miss probability. Survivors are compared exactly, on their full texts.
 
-A band's documents aren't paired with each other, which would take quadratic
-time for large groups of near copies. All are first compared with the smallest
-id in the band. Most then hang together already; other pairs are only formed
-between documents of a band that are in different groups by then.
+A band's documents aren't joined with each other, which would make a row of
+every pair in large groups of near copies. All are first compared with the
+smallest id in the band, and most then hang together already. Those that don't
+are compared with all others that have met the same smallest id. This happens
+in blocks of bounded size, of which only links between groups come out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from paylens.llm.flat_text import flat_words, slices
 from paylens.llm.shared import written
 
 BANDS, BAND_ROWS = 24, 4
+#: Most documents and shingles on one side of a block, on average.
+BLOCK_DOCS, BLOCK_SHINGLES = 100, 1 << 20
 _HASHES = BANDS * BAND_ROWS
 
 _random = np.random.default_rng(20)
@@ -134,22 +137,28 @@ def fewest_matches(threshold: float, miss: float, batch: int) -> list[tuple[int,
     return least
 
 
+def _alike(left: np.ndarray, right: np.ndarray, needed: list[tuple[int, int]]) -> np.ndarray:
+    """Which rows of two signature matrices stay plausible after every batch."""
+    open_ones, done = np.arange(len(right)), 0
+    matches = np.zeros(len(right), np.int64)
+    for n, least in needed:
+        matches[open_ones] += (left[open_ones, done:n] == right[open_ones, done:n]).sum(1)
+        open_ones, done = open_ones[matches[open_ones] >= least], n
+    return open_ones
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), _HASHES)
+
+
 def plausible(a: Column, b: Column, threshold: float, miss: float, batch: int = 16) -> Column:
     """Whether two signatures leave a sufficient similarity possible."""
     needed = fewest_matches(threshold, miss, batch)
 
     def compare(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for one, other in columns:
-            left, right = (
-                np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(len(c), _HASHES) for c in (one, other)
-            )
-            keep = np.ones(len(one), bool)
-            matches, done = np.zeros(len(one), np.int64), 0
-            for n, least in needed:
-                open_ones = np.flatnonzero(keep)
-                matches[open_ones] += (left[open_ones, done:n] == right[open_ones, done:n]).sum(1)
-                keep[open_ones] = matches[open_ones] >= least
-                done = n
+            keep = np.zeros(len(one), bool)
+            keep[_alike(_signatures(one), _signatures(other), needed)] = True
             yield pa.array(keep)
 
     compare.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
@@ -174,6 +183,84 @@ def similar(a: Column, b: Column, width: int, percent: int) -> Column:
     return F.arrow_udf(compare, "boolean")(a, b)
 
 
+def shingle_bytes(text: Column, width: int) -> Column:
+    """The distinct shingle hashes of a text, 8 bytes each."""
+
+    def sets_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for column in columns for part in slices(column, 1 << 20)):
+            sets, borders = shingle_sets(part, width)
+            yield pa.array([sets[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])], pa.binary())
+
+    sets_of.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(sets_of, "binary")(text)
+
+
+def block_links(block: pa.Table, percent: int, needed: list[tuple[int, int]]) -> pa.Table:
+    """Links between the ``asks`` rows of a block and its other rows.
+
+    Rows have doc_id, part, asks, signature and shingles. Links that join no
+    further parts are left out, so there are fewer links than parts.
+    """
+    signatures = _signatures(block["signature"])
+    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+    size = np.array([len(x) for x in sets])
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(places, np.cumsum(size)[:-1])
+    part = block["part"].combine_chunks().dictionary_encode().indices.to_numpy()
+    part, asks = part.copy(), block["asks"].to_numpy()
+    inside, found = np.zeros(len(distinct), bool), []
+    for one in np.flatnonzero(asks):
+        others = np.flatnonzero(~asks & (part != part[one]))
+        others = others[_alike(np.broadcast_to(signatures[one], (len(others), _HASHES)), signatures[others], needed)]
+        if not len(others):
+            continue
+        inside[sets[one]] = True
+        borders = np.cumsum(size[others]) - size[others]
+        shared = np.add.reduceat(inside[np.concatenate([sets[k] for k in others])], borders, dtype=np.int64)
+        inside[sets[one]] = False
+        near = others[100 * shared >= percent * (size[one] + size[others] - shared)]
+        parts, at = np.unique(part[near], return_index=True)
+        found += [(one, other) for other in near[at]]
+        part[np.isin(part, parts)] = part[one]
+    ids = block["doc_id"]
+    one, other = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(other))})
+
+
+def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between different parts of the documents that met one first.
+
+    ``members`` has first, doc_id, part and loose: whether the document is in
+    another part than ``first``. ``sets`` has doc_id, signature and shingles.
+    Only loose documents ask, as all others are in one part. A group's askers
+    and its documents are dealt into blocks, and every two blocks meet once.
+    """
+    members = members.join(sets, "doc_id")
+    filled = F.octet_length("shingles") / 8
+
+    def blocks(rows: Column) -> Column:
+        full = F.greatest(F.sum(F.when(rows, 1)) / BLOCK_DOCS, F.sum(F.when(rows, filled)) / BLOCK_SHINGLES)
+        return F.ceil(full).cast("int")
+
+    members = written(members, "members")
+    grid = members.groupBy("first").agg(blocks(F.col("loose")).alias("rows"), blocks(F.lit(True)).alias("columns"))
+    members = members.join(grid.where("rows > 0"), "first")
+    own = F.xxhash64("doc_id")
+    asking = members.where("loose").withColumns({
+        "asks": F.lit(True), "row": F.pmod(own, "rows").cast("int"), "column": F.explode(F.expr("sequence(0, columns - 1)"))
+    })
+    asked = members.withColumns({
+        "asks": F.lit(False), "row": F.explode(F.expr("sequence(0, rows - 1)")), "column": F.pmod(own, "columns").cast("int")
+    })
+    needed = fewest_matches(percent / 100, miss, 16)
+
+    def compare(block: pa.Table) -> pa.Table:
+        return block_links(block, percent, needed)
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return asking.union(asked).groupBy("first", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80, miss: float = 1e-6
 ) -> DataFrame:
@@ -196,35 +283,30 @@ def near_duplicate_groups(
     heads = written(heads, "class-sketches")
     in_bands = heads.select("doc_id", F.explode("bands").alias("band"))
     firsts = in_bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    crowded = written(in_bands.join(firsts.where("first != last"), "band").select("band", "doc_id", "first"), "bands")
+    met = in_bands.join(firsts.where("first != last"), "band").where("doc_id != first").select("first", "doc_id")
+    met = written(met.distinct(), "met")
 
     signatures = heads.select("doc_id", "signature")
     texts = docs.select("doc_id", F.col(text).alias("body"))
+    pairs = met.toDF("a", "b")
+    for side in ("b", "a"):
+        pairs = pairs.join(signatures.toDF(side, f"signature_{side}"), side)
+    likely = pairs.where(plausible(F.col("signature_a"), F.col("signature_b"), percent / 100, miss)).select("a", "b")
+    likely = written(likely, "likely-pairs")
+    for side in ("b", "a"):
+        likely = likely.join(texts.toDF(side, f"text_{side}"), side)
+    links = likely.where(similar(F.col("text_a"), F.col("text_b"), width, percent)).select("a", "b")
+    links = written(links.distinct(), "first-links")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the distinct pairs (a, b) that are similar."""
-        for side in ("b", "a"):
-            pairs = pairs.join(signatures.toDF(side, f"signature_{side}"), side)
-        likely = written(
-            pairs.where(plausible(F.col("signature_a"), F.col("signature_b"), percent / 100, miss)).select("a", "b"),
-            "likely-pairs",
-        )
-        for side in ("b", "a"):
-            likely = likely.join(texts.toDF(side, f"text_{side}"), side)
-        return likely.where(similar(F.col("text_a"), F.col("text_b"), width, percent)).select("a", "b").distinct()
-
-    stars = crowded.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(linked(stars), "first-links")
     groups = components(links)
-    placed = crowded.join(groups, crowded["doc_id"] == groups["node"], "left").select(
-        "band", "doc_id", "first", F.coalesce("component", "doc_id").alias("part")
-    )
-    placed = written(placed, "band-parts")
-    split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("band")
-    open_rows = written(placed.join(split, "band"), "open-bands").where("doc_id != first")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    across = x.join(y, F.expr("x.band = y.band AND x.part != y.part AND x.doc_id < y.doc_id"))
-    more = linked(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    members = met.join(groups.toDF("doc_id", "part"), "doc_id", "left").join(groups.toDF("first", "home"), "first", "left")
+    members = members.select("first", "doc_id", F.coalesce("part", "doc_id").alias("part"), F.coalesce("home", "first").alias("home"))
+    members = written(members.withColumn("loose", F.col("part") != F.col("home")).drop("home"), "parts")
+    open_groups = members.where("loose").groupBy("first").agg(F.count(F.lit(1)).alias("n"))
+    members = members.join(open_groups.select("first"), "first")
+    open_texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = open_texts.select("doc_id", shingle_bytes(F.col("body"), width).alias("shingles")).where(F.octet_length("shingles") > 0)
+    more = links_in_blocks(members, signatures.join(sets, "doc_id"), percent, miss)
 
     groups = components(links.union(more))
     named = classes.join(groups, classes["class_id"] == groups["node"], "left").select(

@@ -3,6 +3,7 @@
 import random
 import re
 
+from paylens.llm import near_duplicates
 from paylens.llm.components import components
 from paylens.llm.near_duplicates import fewest_matches, near_duplicate_groups
 
@@ -21,7 +22,7 @@ def expected(rows, width, percent):
     return {(i, len(sets[i]), top[i], top[i] == i) for i in sets}
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, monkeypatch):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("abcdefgh", k=4))
     texts = [None, "", " \n", "one", "ONE", "one two", "one two three", "É x", "é x"]
@@ -36,7 +37,8 @@ def test_groups_equal_brute_force(spark):
     pick.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS Kept", "'x' AS band")
-    for width in (4, 5):
+    for width, block in ((4, 100), (5, 3)):
+        monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
         got = near_duplicate_groups(docs, width=width)
         assert {tuple(r) for r in got.collect()} == expected(rows, width, 80)
 
