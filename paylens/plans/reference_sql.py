@@ -326,3 +326,80 @@ SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, ol
             WHEN NOT coalesce(nameDest IS NOT NULL, false) THEN 'non_null_destination'
             ELSE 'valid_flagged_fraud' END AS rule_name
 FROM txn_landing WHERE NOT ({_survivors_before(len(_RULES) + 1)})"""
+
+
+BALANCE_RECONCILIATION = """
+WITH sides AS (
+    SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS transaction_date, type AS transaction_type,
+           abs(newbalanceOrig - (oldbalanceOrg - CASE type WHEN 'CASH_IN' THEN -amount ELSE amount END)) AS s,
+           CASE WHEN NOT regexp_matches(nameDest, '^[\\s\\p{Z}]*[mM]')
+                THEN abs(newbalanceDest - (oldbalanceDest + CASE type WHEN 'CASH_IN' THEN -amount ELSE amount END)) END AS r
+    FROM txn_landing
+    WHERE amount > 0 AND type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
+      AND nameOrig IS NOT NULL AND nameDest IS NOT NULL
+)
+SELECT transaction_date, transaction_type, count(*)::BIGINT AS transactions,
+       count(s)::BIGINT AS sender_checked, (count(*) FILTER (s > 0.005))::BIGINT AS sender_breaks,
+       coalesce(sum(s) FILTER (s > 0.005), 0) AS sender_gap,
+       count(r)::BIGINT AS recipient_checked, (count(*) FILTER (r > 0.005))::BIGINT AS recipient_breaks,
+       coalesce(sum(r) FILTER (r > 0.005), 0) AS recipient_gap
+FROM sides GROUP BY ALL
+"""
+
+# Rows that were delivered again under another file name count once.
+_ONCE = f"""
+WITH {_SILVER.strip()},
+once AS (
+    SELECT DISTINCT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest,
+           newbalanceDest, isFraud, isFlaggedFraud, event_time
+    FROM silver
+)"""
+
+CASH_OUT_TRAILS = f"""{_ONCE},
+transfers AS (SELECT *, row_number() OVER () AS id FROM once WHERE type = 'TRANSFER')
+SELECT t.nameOrig, t.nameDest, t.event_time AS transfer_time, t.amount, t.isFraud,
+       count(*)::BIGINT AS cash_outs, sum(c.amount) AS cashed_out, min(c.event_time) AS first_cash_out
+FROM transfers t JOIN once c
+  ON c.type = 'CASH_OUT' AND c.nameOrig = t.nameDest
+ AND c.event_time > t.event_time AND c.event_time <= t.event_time + INTERVAL 24 HOUR
+GROUP BY t.id, t.nameOrig, t.nameDest, t.event_time, t.amount, t.isFraud
+"""
+
+FRAUD_RINGS = _ONCE.replace("WITH", "WITH RECURSIVE", 1) + """,
+fraud AS (SELECT * FROM once WHERE isFraud = 1),
+links AS (
+    SELECT nameOrig AS a, nameDest AS b FROM fraud UNION SELECT nameDest, nameOrig FROM fraud
+),
+reach AS (
+    SELECT a, a AS b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+),
+placed AS (SELECT a AS account, min(b) AS ring_id, count(*)::BIGINT AS ring_accounts FROM reach GROUP BY a)
+SELECT p.account, p.ring_id, p.ring_accounts, r.*  EXCLUDE (ring_id)
+FROM placed p JOIN (
+    SELECT ring_id, count(*)::BIGINT AS ring_transactions, sum(amount) AS ring_volume,
+           min(event_time) AS first_time, max(event_time) AS last_time
+    FROM fraud JOIN placed ON nameOrig = account GROUP BY ring_id
+) r USING (ring_id)
+"""
+
+ALERT_BACKTEST = f"""
+WITH windows AS ({VELOCITY_SCORE_NO_LABEL}),
+{_SILVER.strip()},
+scored AS (
+    SELECT s.id, any_value(s.amount) AS amount, any_value(s.isFraud) AS isFraud, max(w.fraud_score) AS score
+    FROM (SELECT *, row_number() OVER () AS id FROM silver WHERE event_time IS NOT NULL) s
+    JOIN windows w ON w.nameOrig = s.nameOrig AND w.transaction_type = s.type
+     AND w.transaction_date = s.transaction_date AND s.event_time >= w.window_start AND s.event_time < w.window_end
+    GROUP BY s.id
+),
+counted AS (
+    SELECT threshold, (count(*) FILTER (score >= threshold))::BIGINT AS alerted,
+           (count(*) FILTER (score >= threshold AND isFraud = 1))::BIGINT AS alerted_fraud,
+           (count(*) FILTER (score < threshold AND isFraud = 1))::BIGINT AS missed_fraud,
+           coalesce(sum(amount) FILTER (score >= threshold AND isFraud = 1), 0) AS alerted_fraud_volume
+    FROM (SELECT unnest([0.4, 0.7, 0.8, 0.9])::DOUBLE AS threshold) CROSS JOIN scored GROUP BY threshold
+)
+SELECT *, alerted_fraud / nullif(alerted, 0) AS alert_precision,
+       alerted_fraud / nullif(alerted_fraud + missed_fraud, 0) AS alert_recall
+FROM counted
+"""

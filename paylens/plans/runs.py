@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import cleanse, merge, quality, reports, velocity
+from paylens.operators import cleanse, investigation, merge, quality, reports, velocity
 from paylens.plans import jobs
 from paylens.schema import (
     ACCOUNT_VELOCITY_COLUMNS,
@@ -239,6 +239,33 @@ def masking_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.masking_collisions(raw_clean).select("account_digest", "raw_ids", "n_ids")
 
 
+# ---------------------------------------------------------------- investigation
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped by the fraudulent transactions that link them."""
+    return investigation.fraud_rings(clean_silver(spark, data_dir))
+
+
+def cash_out_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers whose recipient cashes out within a day."""
+    return investigation.cash_out_trails(clean_silver(spark, data_dir))
+
+
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What velocity alerts catch and miss at several score thresholds."""
+    return investigation.alert_backtest(clean_silver(spark, data_dir))
+
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances that don't follow from the amounts moved, per date and type."""
+    clean = cleanse.enrich(cleanse.filter_clean(jobs.bronze_rows(landing(spark, data_dir))))
+    return investigation.balance_reconciliation(clean)
+
+
+# ---------------------------------------------------------------- layers, counted
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds every layer and reports the row counts the writes observed."""
     ws = Workspace(spark)
