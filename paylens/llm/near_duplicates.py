@@ -26,9 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.components import components
+from paylens.operators.components import components
 from paylens.llm.flat_text import flat_words, slices
-from paylens.llm.shared import written
+from paylens.workspace import written
 
 BANDS, BAND_ROWS = 24, 4
 #: Most documents and shingles on one side of a block, on average.
@@ -201,6 +201,9 @@ def block_links(block: pa.Table, percent: int, needed: list[tuple[int, int]]) ->
     Rows have doc_id, part, asks, signature and shingles. Links that join no
     further parts are left out, so there are fewer links than parts.
     """
+    block = block.filter(pc.greater(pc.binary_length(block["shingles"]), 0))
+    if not len(block):
+        return pa.table({"a": block["doc_id"], "b": block["doc_id"]})
     signatures = _signatures(block["signature"])
     sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
     size = np.array([len(x) for x in sets])
@@ -287,7 +290,9 @@ def near_duplicate_groups(
     met = written(met.distinct(), "met")
 
     signatures = heads.select("doc_id", "signature")
-    texts = docs.select("doc_id", F.col(text).alias("body"))
+    candidates = met.select("doc_id").union(met.select("first")).distinct()
+    texts = docs.select("doc_id", F.col(text).alias("body")).join(candidates, "doc_id", "left_semi")
+    texts = written(texts, "candidate-texts")  # the only time that all texts are shuffled
     pairs = met.toDF("a", "b")
     for side in ("b", "a"):
         pairs = pairs.join(signatures.toDF(side, f"signature_{side}"), side)
@@ -305,7 +310,7 @@ def near_duplicate_groups(
     open_groups = members.where("loose").groupBy("first").agg(F.count(F.lit(1)).alias("n"))
     members = members.join(open_groups.select("first"), "first")
     open_texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = open_texts.select("doc_id", shingle_bytes(F.col("body"), width).alias("shingles")).where(F.octet_length("shingles") > 0)
+    sets = open_texts.select("doc_id", shingle_bytes(F.col("body"), width).alias("shingles"))
     more = links_in_blocks(members, signatures.join(sets, "doc_id"), percent, miss)
 
     groups = components(links.union(more))

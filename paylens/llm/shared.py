@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Hashable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.workspace import shared_root
-
 #: A word: a run of characters other than space, tab, line breaks, VT and FF.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,18 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written once to the shared folder and read back.
-
-    Cuts the lineage, so an executor lost later costs a re-read and not a
-    recomputation, and lets several consumers share one computation.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Words in a text as a long; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
