@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.shared import partitions_for
-from paylens.workspace import shared_root
+from paylens.workspace import shared_root, written
 
 #: Magic number of the skippable frame for dictionaries in .warc.zst files.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -31,7 +31,6 @@ RECORD = (
     "page_id long, record_type string, refers_to long, url string, "
     "payload_digest string, payload_bytes long, payload binary"
 )
-from paylens.workspace import written
 
 
 def revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
