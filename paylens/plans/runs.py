@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import cleanse, investigation, merge, quality, reports, velocity
+from paylens.operators import cleanse, fraud_model, investigation, merge, quality, reports, velocity
 from paylens.plans import jobs
 from paylens.schema import (
     ACCOUNT_VELOCITY_COLUMNS,
@@ -263,6 +263,20 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.balance_reconciliation(clean)
 
 
+def fraud_model_scores(spark: SparkSession, data_dir: str, split: str = "2025-06-24 00:00:00") -> DataFrame:
+    """Trains a fraud model on the transactions before ``split``, stores it,
+    and scores the later ones with the stored model."""
+    silver = clean_silver(spark, data_dir)
+    path = Workspace(spark).path("models", "fraud")
+    moment = F.lit(split).cast("timestamp")
+    fraud_model.train(silver.where(F.col("event_time") < moment), path)
+    scored = fraud_model.score(silver.where(F.col("event_time") >= moment), path)
+    log.info("area under the ROC curve: %.4f", fraud_model.area_under_curve(scored))
+    return scored.select(
+        "nameOrig", "nameDest", F.col("type").alias("transaction_type"), "event_time", "amount", "isFraud", "fraud_probability"
+    )
+
+
 # ---------------------------------------------------------------- layers, counted
 
 
