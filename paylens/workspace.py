@@ -8,7 +8,6 @@ that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,10 +45,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 class Workspace:
     """A run folder with its own table namespace (a database at a location)."""
 
@@ -66,12 +61,6 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def local_dir(self, *parts: str) -> str:
-        """A folder under the run root, created, as a plain file-system path."""
-        p = _local_path(self.path(*parts))
-        os.makedirs(p, exist_ok=True)
-        return p
-
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 

@@ -59,7 +59,8 @@ def test_merge_replay_has_no_window_over_the_key(spark, sf01):
 
     rows = runs.clean_silver(spark, sf01)
     text = plan(merge.replay_insert_only(rows, DEFAULT_SETTINGS.merge_keys, "file_time"))
-    assert "Window" not in text
+    assert "Window" not in text and "Union" not in text
+    assert text.count("Scan parquet") == 2
     text = plan(merge.replay_insert_only(rows, DEFAULT_SETTINGS.merge_keys, "file_time", null_safe=True, dedup=True))
     assert "Window" not in text and "min_by" in text
 

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from folders import local_dir
 from paylens.operators.sequence import global_index, prefix_max
 from paylens.plans import jobs
 from paylens.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -35,7 +36,7 @@ def ws(spark):
 
 
 def test_malformed_csv_cells(spark, ws):
-    folder = ws.local_dir("landing", "csv")
+    folder = local_dir(ws, "landing", "csv")
     # Made-up landing lines: a bad number, a short row, a long row, a quoted
     # comma, a blank line and a header that names the columns differently.
     write_files(folder, {
@@ -56,17 +57,17 @@ def test_malformed_csv_cells(spark, ws):
 
 
 def test_header_only_gives_empty_typed_table(spark, ws):
-    folder = ws.local_dir("landing", "empty")
+    folder = local_dir(ws, "landing", "empty")
     write_files(folder, {"only.csv": HEADER + "\n"})
     df = src.read_transactions_csv(spark, folder)
     assert df.count() == 0 and df.schema == TRANSACTION_SCHEMA
 
 
 def test_schema_document_drives_types(spark, ws):
-    folder = ws.local_dir("landing", "doc")
+    folder = local_dir(ws, "landing", "doc")
     write_files(folder, {"f.csv": HEADER + "\n7,PAYMENT,5.0,C1,1,2,M1,3,4,0,0\n"})
     doc = json.loads(TRANSACTION_SCHEMA.json())
-    path = os.path.join(ws.local_dir("conf"), "schema.json")
+    path = os.path.join(local_dir(ws, "conf"), "schema.json")
     with open(path, "w") as fh:
         json.dump(doc, fh)
     same = src.read_csv_with_schema_document(spark, folder, path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from folders import local_dir
 from paylens.operators import merge, quality
 from paylens.plans import jobs
 from paylens.sources.landing import stream_landing_files
@@ -97,7 +98,7 @@ def run_velocity(spark, folder, ws, name, files_per_batch=1):
 
 def test_stream_velocity_equals_replay_with_late_rows(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "late")
+    folder = local_dir(ws, "landing", "late")
     land(folder, LATE_FILES)
     q, out = run_velocity(spark, folder, ws, "velocity")
     landing = spark.read.parquet(folder)
@@ -117,7 +118,7 @@ def test_stream_velocity_equals_replay_with_late_rows(spark):
 
 def test_stream_velocity_restart_equals_one_run(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "restart")
+    folder = local_dir(ws, "landing", "restart")
     land(folder, LATE_FILES[:3])
     run_velocity(spark, folder, ws, "velocity")
     land(folder, LATE_FILES[3:], start_index=3)
@@ -130,7 +131,7 @@ def test_stream_velocity_restart_equals_one_run(spark):
 @pytest.mark.parametrize("files_per_batch", [1, 2, 3])
 def test_stream_equals_replay_at_any_batch_size(spark, files_per_batch):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", f"exact{files_per_batch}")
+    folder = local_dir(ws, "landing", f"exact{files_per_batch}")
     land(folder, LATE_FILES + MERGE_FILES_LATE)
     _, out = run_velocity(spark, folder, ws, "velocity", files_per_batch)
     landing = spark.read.parquet(folder)
@@ -141,7 +142,7 @@ def test_stream_equals_replay_at_any_batch_size(spark, files_per_batch):
 
 def test_late_filter_survives_restart(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "exact_restart")
+    folder = local_dir(ws, "landing", "exact_restart")
     land(folder, LATE_FILES[:2])
     run_velocity(spark, folder, ws, "velocity", 1)
     land(folder, LATE_FILES[2:] + MERGE_FILES_LATE, start_index=2)
@@ -153,7 +154,7 @@ def test_late_filter_survives_restart(spark):
 
 def test_bronze_stream_restart_loads_each_file_once(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "bronze")
+    folder = local_dir(ws, "landing", "bronze")
     land(folder, LATE_FILES[:2])
     table = ws.table("transactions_raw")
     for _ in range(2):
@@ -176,7 +177,7 @@ MERGE_FILES = [
 
 def test_stream_silver_merge_equals_replay_and_sequential_merges(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "merge")
+    folder = local_dir(ws, "landing", "merge")
     land(folder, MERGE_FILES)
     rules = [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")]
     handler = streams.SilverMerge(ws.table("transactions_clean"), rules)
@@ -208,7 +209,7 @@ def test_stream_silver_merge_equals_replay_and_sequential_merges(spark):
 
 def test_dedup_merge_keeps_one_row_per_key(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "dedup")
+    folder = local_dir(ws, "landing", "dedup")
     land(folder, MERGE_FILES)
     landing = spark.read.parquet(folder)
     silver = jobs.silver_rows(jobs.bronze_rows(landing))
@@ -222,7 +223,7 @@ def test_dedup_merge_keeps_one_row_per_key(spark):
 
 def test_live_alert_sink_is_the_suspicious_subset(spark):
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "alerts")
+    folder = local_dir(ws, "landing", "alerts")
     land(folder, LATE_FILES + MERGE_FILES_LATE)
     table = ws.table("alerts")
     stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 1)
@@ -238,7 +239,7 @@ def test_incremental_and_running_daily_reports(spark):
     from paylens.operators import reports
 
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "daily")
+    folder = local_dir(ws, "landing", "daily")
     land(folder, LATE_FILES + MERGE_FILES + MERGE_FILES_LATE)
     landing = spark.read.parquet(folder)
     full = reports.daily_report(jobs.silver_rows(jobs.bronze_rows(landing)))
@@ -257,7 +258,7 @@ def test_replayed_micro_batches_are_not_counted_twice(spark):
     from paylens.operators import reports
 
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "replayed")
+    folder = local_dir(ws, "landing", "replayed")
     land(folder, MERGE_FILES)
     landing = spark.read.parquet(folder)
     handler = streams.IncrementalDailyReport(ws.table("silver_by_date"), ws.table("daily"))
@@ -284,7 +285,7 @@ def test_half_written_merge_batch_is_completed(spark):
     from paylens.sources.tables import overwrite_partitions
 
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "halfdone")
+    folder = local_dir(ws, "landing", "halfdone")
     land(folder, MERGE_FILES)
     landing = spark.read.parquet(folder)
     handler = streams.SilverMerge(ws.table("clean"), [quality.Rule(5, "valid_fraud_flag", "isFraud IN (0, 1)", "fail")])
@@ -317,7 +318,7 @@ def test_listener_reports_late_pairs_per_batch(spark):
     import time
 
     ws = Workspace(spark)
-    folder = ws.local_dir("landing", "listener")
+    folder = local_dir(ws, "landing", "listener")
     land(folder, LATE_FILES)
     listener = streams.LateRowsListener()
     spark.streams.addListener(listener)
