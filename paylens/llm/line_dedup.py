@@ -1,7 +1,7 @@
 """Removes lines that an earlier line of the corpus already says.
 
 An exact set-similarity join, in DataFrame operations only. A line is the set
-of its word shingles, and two lines match at a Jaccard similarity of 0.8 or
+of its word shingles (a short line is one shingle), and two lines match at a Jaccard similarity of 0.8 or
 more. Matching sets of n tokens must share one among the first
 n - ceil(0.8 * n) + 1 of them, in whatever order all lines agree on. That is
 used twice:
@@ -37,7 +37,8 @@ def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
 
     Hashes of neighbours are hashed together: words to pairs, then pairs that
     stand two apart to fours, and so on. Each array is a column of its own, so
-    that it is computed once. Lines of fewer words have no tokens.
+    that it is computed once. A line of fewer words has its whole word sequence
+    as its one token; a blank line has none.
     """
     words = F.transform(F.array_remove(F.split("line", _BLANKS), ""), lambda w: F.xxhash64(w))
     lines, have = lines.withColumn("hashes", words), 1
@@ -49,7 +50,8 @@ def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
         lines = lines.withColumn("hashes", F.zip_with("hashes", later, lambda a, b: F.xxhash64(a, b)))
         have += step
     whole = F.slice("hashes", F.lit(1), F.greatest(count - (width - 1), F.lit(0)))
-    return lines.withColumn("tokens", F.array_distinct(whole)).drop("hashes", "words")
+    short = F.when(count.between(1, width - 1), F.array(F.xxhash64("words")))
+    return lines.withColumn("tokens", F.coalesce(short, F.array_distinct(whole))).drop("hashes", "words")
 
 
 def _prefix(size: Column, percent: int) -> Column:
@@ -60,8 +62,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
     """Rows (doc_id, line_no) of all lines that match an earlier one.
 
     Earlier means a smaller doc_id, or the same and a smaller line number (from
-    0). Lines of fewer than ``width`` words never match. Rows that share a
-    doc_id count as one document; rows without one take no part.
+    0). Lines of fewer than ``width`` words match when all their words are the
+    same; blank lines never match. Rows that share a doc_id count as one
+    document; rows without one take no part.
     """
     size = F.size("tokens")
     lines = _with_tokens(_lines(docs, text), width).withColumn("tokens", F.sort_array("tokens"))
