@@ -1,14 +1,22 @@
 """Judges documents by how well a model of trusted text predicts them.
 
-The model is an interpolated, modified Kneser-Ney model of four symbols in a
-row. A symbol is a letter, or the kind of any other character: capital, digit,
-space, line break, accented letter, mark. So words that were never seen are
-still judged by how they are built, and the model has at most ``SYMBOLS`` ** 4
-entries, however much text it comes from: Spark counts all trusted text in
-parallel, and the finished table is small enough for every task to have.
+The model counts all words and pairs of neighbouring words of the trusted
+texts. A word's chance depends on the word before it. If that pair was never
+seen, the word's own count decides; if the word was never seen either, its
+spelling does. How likely each of these steps back is comes from how many
+different words have followed so far.
+
+Counts grow with the text, so no task has them all: they are joined with the
+words and pairs of each document by hash. The logarithm of a text's chance is
+made a plain sum for that, with one term for each of its words and pairs.
+
+Spelling is judged by an interpolated, modified Kneser-Ney model of four
+symbols in a row. A symbol is a letter, or the kind of any other character:
+capital, digit, space, line break, letter beyond ASCII, mark. This model has at
+most ``SYMBOLS`` ** 4 entries, so every task has it.
 
 A document is rejected when its perplexity lies outside the range that trusted
-documents of its language have.
+documents of its language have, with allowance for short texts.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.flat_text import slices, text_bytes
@@ -38,6 +46,22 @@ _SYMBOL[[ord("\n"), ord("\r")]] = _BREAK
 _SYMBOL[ord(".")], _SYMBOL[ord(",")] = _STOP, _COMMA
 _SYMBOL[0xC0:] = _ACCENTED
 
+#: How many characters each symbol stands for, about.
+_CHOICES = np.ones(SYMBOLS)
+_CHOICES[[_CAPITAL, _DIGIT, _MARK, _ACCENTED]] = 26, 10, 32, 1_920
+
+#: Short texts vary more; all are judged as if so many characters of usual text came with them.
+STEADY = 200
+
+_END = 1  # the word that ends every text
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ``ORDER`` symbols that end at each character, as one number; row borders."""
@@ -103,26 +127,131 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(probabilities(times)).astype(np.float32)
 
 
-def perplexity(docs: DataFrame, model: np.ndarray, text: Column) -> Column:
-    """Perplexity per character of a text; NULL without any characters."""
-    shared, made = docs.sparkSession.sparkContext.broadcast(model), hash(model.tobytes())
+def _words(column: pa.Array, chances: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and row of every word, each row's end included, and how likely its spelling is.
+
+    Blanks separate words. Characters from U+0800 on are words of their own, as
+    many of their scripts have no blanks.
+    """
+    data, borders = text_bytes(column)
+    first = (data & 0xC0) != 0x80
+    character = np.cumsum(first) - 1
+    blank = (data == 0x20) | (data - np.uint8(9) < 5)
+    wide = (data >= 0xE0)[first][character]
+    fresh = np.ones(len(data) + 1, bool)
+    fresh[1:] = blank | wide
+    fresh[borders] = True
+    begins = first & ~blank & (wide | fresh[:-1])
+    start = np.flatnonzero(begins)
+    hashes, spelled = np.zeros(0, np.uint64), np.zeros(len(start))
+    if len(start):
+        place = np.arange(len(data)) - start[np.maximum(np.cumsum(begins) - 1, 0)]
+        letters = _mixed((place.astype(np.uint64) << np.uint64(8)) + data + np.uint64(1))
+        letters[blank] = 0
+        hashes = _mixed(np.add.reduceat(letters, start))
+        if chances is not None:
+            likely = np.where(blank[first], 0.0, chances[grams(column)[0]])
+            spelled = np.add.reduceat(likely, character[start])
+    owner = np.searchsorted(borders, start, "right") - 1
+    ends = np.cumsum(np.bincount(owner, minlength=len(column)))
+    return (
+        np.insert(hashes, ends, np.uint64(_END)), np.insert(owner, ends, np.arange(len(column))),
+        np.insert(spelled, ends, 0.0),
+    )
 
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chances = resident(("gram-chances", made), lambda: shared.value)
-        for part in (part for column in columns for part in slices(column)):
-            codes, borders = grams(part)
-            sums = np.concatenate([[0.0], np.cumsum(chances[codes], dtype=np.float64)])[borders]
-            size = np.diff(borders)
-            yield pa.array(np.exp(-np.diff(sums) / np.maximum(size, 1)), mask=size == 0)
 
-    score.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(score, "double")(text)
+def _pairs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every pair of neighbours, and the place of its first word."""
+    at = np.flatnonzero(owner[:-1] == owner[1:])
+    return _mixed(words[at] * _ODD + words[at + 1]), at
+
+
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Rows (gram, one, other, times) of all words and pairs; only a pair has ``one`` and ``other``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch.column(0))):
+            words, owner, _ = _words(part)
+            pairs, at = _pairs(words, owner)
+            seen, times = np.unique(words, return_counts=True)
+            none = pa.nulls(len(seen), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), none, none, pa.array(times)], names)
+            seen, where, times = np.unique(pairs, return_index=True, return_counts=True)
+            both = (words[at[where] + k].view(np.int64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen.view(np.int64), *both, times)], names)
+
+    names = ["gram", "one", "other", "times"]
+    partial = docs.select(text).mapInArrow(count, "gram long, one long, other long, times long")
+    return partial.groupBy("gram").agg(F.max("one").alias("one"), F.max("other").alias("other"), F.sum("times").alias("times"))
+
+
+def word_model(docs: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+    """Rows (gram, seen, term), and the logarithm of the chance that a word is new.
+
+    ``seen`` is how often the texts have a word or pair, ``term`` what each
+    occurrence adds to the logarithm of a text's chance. A pair's term makes up
+    for what its second word adds alone.
+    """
+    counts = written(count_words(docs, text), "word-grams")
+    words, pairs = counts.where("one IS NULL"), counts.where("one IS NOT NULL")
+    kinds, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
+    everything = float(np.log(kinds + total + 1))
+    followers = pairs.groupBy(F.col("one").alias("gram")).agg(F.count(F.lit(1)).alias("followers"))
+    words = written(words.join(followers, "gram", "left").select("gram", "times", "followers"), "words")
+    step_back = F.coalesce(F.log("followers") - F.log(F.col("times") + F.col("followers")), F.lit(0.0))
+    alone = words.select("gram", F.col("times").alias("seen"), (F.log("times") - everything + step_back).alias("term"))
+    one = words.select(F.col("gram").alias("one"), F.log("followers").alias("log_followers"))
+    other = words.select(F.col("gram").alias("other"), F.log("times").alias("log_times"))
+    term = F.log("times") - F.col("log_followers") - F.col("log_times") + everything
+    together = pairs.join(one, "one").join(other, "other").select("gram", F.col("times").alias("seen"), term.alias("term"))
+    return alone.unionByName(together), float(np.log(kinds + 1)) - everything
+
+
+def text_chances(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Rows (text_hash, chance, chance_by_others), the logarithms of each text's chance.
+
+    The second leaves out words and pairs that no other trusted text has, so
+    that a trusted text isn't judged by itself.
+    """
+    letters = train(trusted) - np.log(_CHOICES)[np.arange(SYMBOLS**ORDER) % SYMBOLS].astype(np.float32)
+    model, new = word_model(trusted)
+    shared, made = docs.sparkSession.sparkContext.broadcast(letters), hash(letters.tobytes())
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = resident(("letter-chances", made), lambda: shared.value)
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(1)):
+                texts = batch.column(0).slice(at, len(part)).to_numpy()
+                at += len(part)
+                words, owner, spelled = _words(part, chances)
+                pairs, first = _pairs(words, owner)
+                for found, rows, likely in ((words, owner, spelled), (pairs, owner[first], None)):
+                    _, where, group, times = np.unique(
+                        found + rows.astype(np.uint64) * _ODD, return_index=True, return_inverse=True, return_counts=True
+                    )
+                    sums = pa.nulls(len(where), pa.float32()) if likely is None else pa.array(
+                        np.bincount(group, likely, len(where)).astype(np.float32)
+                    )
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(texts[rows[where]]), pa.array(found[where].view(np.int64)), pa.array(times.astype(np.int32)), sums],
+                        ["text_hash", "gram", "times", "spelled"],
+                    )
+
+    rows = docs.select(F.xxhash64("text"), "text").mapInArrow(split, "text_hash long, gram long, times int, spelled float")
+    unseen = F.coalesce(F.col("times") * F.lit(new) + F.col("spelled"), F.lit(0.0))
+    known = F.col("times") * F.col("term")
+    copies = F.count_if(F.col("gram") == _END)  # equal texts are summed together
+    return rows.join(model.hint("merge"), "gram", "left").groupBy("text_hash").agg(
+        (F.sum(F.coalesce(known, unseen)) / copies).alias("chance"),
+        (F.sum(F.when(F.col("seen") > F.col("times"), known).otherwise(unseen)) / copies).alias("chance_by_others"),
+    )
 
 
 def judge_documents(
     docs: DataFrame, trusted: DataFrame, low: float = 0.001, high: float = 0.999, slack: float = 0.05
 ) -> DataFrame:
-    """Adds ``perplexity`` and ``accepted`` to every document.
+    """Adds ``perplexity`` (per character) and ``accepted`` to every document.
 
     ``trusted`` holds the doc_id of documents known to be good; the model and
     the limits come from all of their texts. A language's limits are the
@@ -135,15 +264,32 @@ def judge_documents(
     docs = docs.drop("perplexity", "accepted")
     # Labels grow with the corpus, so they are never sent to all tasks, even while they are few.
     good = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().hint("merge")
-    model = train(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
-    scored = docs.withColumn("perplexity", perplexity(docs, model, F.col("text")))
-    known = written(scored.select("doc_id", "lang", "perplexity"), "perplexities").join(good, "doc_id", "left_semi")
-    ends = F.percentile_approx("perplexity", F.array(F.lit(low), F.lit(high)), F.lit(100_000))
-    overall = known.agg(ends).first()[0] or [0.0, float("inf")]
-    limits = known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("__lang")).agg(ends.alias("__ends"))
-    bound = lambda k: F.coalesce(F.get("__ends", F.lit(k)), F.lit(overall[k]))
-    fits = F.col("perplexity").between(bound(0) * (1 - slack), bound(1) * (1 + slack))
-    return (
-        scored.join(limits, scored["lang"] == limits["__lang"], "left")
-        .withColumn("accepted", F.coalesce(fits, F.lit(True))).drop("__lang", "__ends")
+    chances = text_chances(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), F.char_length("text").alias("size"))
+    flagged = texts.distinct().join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    chance = F.when(F.col("good"), F.col("chance_by_others")).otherwise(F.col("chance"))
+    scored = flagged.join(chances, "text_hash").withColumn("size", F.expr("nullif(size, 0)"))
+    scored = written(scored.withColumnRenamed("lang", "__lang"), "chances")
+    known = scored.where("good")
+    mean = -F.sum(F.when(F.col("size") > 0, F.col("chance_by_others"))) / F.sum("size")
+    usual = known.agg(mean).first()[0] or 0.0
+    means = known.where("__lang IS NOT NULL").groupBy("__lang").agg(mean.alias("mean"))
+    padding = STEADY * F.coalesce("mean", F.lit(usual))
+    padded = lambda chance: F.exp((padding - F.col(chance)) / (F.col("size") + STEADY))
+    scored = scored.join(means, "__lang", "left").select(
+        "*", padded("chance_by_others").alias("least"),
+        F.when(F.col("good"), padded("chance_by_others")).otherwise(padded("chance")).alias("most"),
+    )
+    ends = F.percentile_approx("least", F.array(F.lit(low), F.lit(high)), F.lit(100_000))
+    overall = scored.where("good").agg(ends).first()[0] or [0.0, float("inf")]
+    limits = scored.where("good AND __lang IS NOT NULL").groupBy("__lang").agg(ends.alias("ends"))
+    bound = lambda k: F.coalesce(F.get("ends", F.lit(k)), F.lit(overall[k]))
+    # Untrusted copies of trusted texts are very likely as a whole, which isn't held against them.
+    fits = (F.col("least") >= bound(0) * (1 - slack)) & (F.col("most") <= bound(1) * (1 + slack))
+    judged = scored.join(limits, "__lang", "left").select(
+        F.col("doc_id").alias("__id"), "__lang", F.col("text_hash").alias("__hash"),
+        F.exp(-chance / F.col("size")).alias("perplexity"), F.coalesce(fits, F.lit(True)).alias("accepted"),
     )
+    named = docs.withColumn("__text", F.xxhash64("text"))
+    same = (F.col("__text") == F.col("__hash")) & named["doc_id"].eqNullSafe(F.col("__id")) & named["lang"].eqNullSafe(F.col("__lang"))
+    return named.join(judged, same).drop("__text", "__id", "__lang", "__hash")
