@@ -20,6 +20,7 @@ from paylens.llm import (
     near_duplicates,
     nearest,
     sharding,
+    simhash,
     token_counts,
     warc,
     word_bpe,
@@ -90,6 +91,11 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with close fingerprints, by shingles of four words."""
+    return simhash.fingerprint_groups(read_table(spark, data_dir, "documents"), width=4)
+
+
 def nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best whole-number inner products for every hundredth vector."""
     table = read_table(spark, data_dir, "embeddings").where(exact_search.usable(F.col("embedding")))
