@@ -10,7 +10,7 @@ and a count of the differing bits verifies it.
 Fingerprints that share a key aren't all paired with each other, as a large
 group of near copies would make a row of every pair:
 
-1. Each is compared with the smallest one of its key only.
+1. Each is compared with the smallest and the largest one of its key only.
 2. What hangs together by then is a part. Within a key, only fingerprints
    outside the key's largest part are compared with those of other parts.
 """
@@ -83,14 +83,16 @@ def close_parts(marks: DataFrame, distance: int) -> DataFrame:
     """
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
     postings = marks.select("mark", F.explode(deletion_keys(F.col("mark"), distance)).alias("key"))
-    lowest = postings.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high")
-    met = written(postings.join(lowest.select("key", "low"), "key"), "met-marks")
-    links = met.where("mark != low").where(near("mark", "low")).select(F.col("mark").alias("a"), F.col("low").alias("b"))
-    parts = written(components(links.distinct()).select(F.col("node").alias("mark"), F.col("component").alias("part")), "mark-parts")
-
-    # Two fingerprints alone with a key have been compared already.
-    crowded = met.where("mark != low").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = met.join(crowded, "key").join(parts, "mark", "left").select("key", "mark", F.coalesce("part", "mark").alias("part"))
+    ends = postings.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.count(F.lit(1)).alias("n"))
+    ends = ends.where("n > 1").withColumnRenamed("key", "shared")
+    # Of two fingerprints alone with a key, the smaller one is all that the other can meet.
+    worth = (F.col("n") > 2) | ((F.col("mark") != F.col("low")) & near("mark", "low"))
+    met = written(postings.join(ends, (F.col("key") == F.col("shared")) & worth).drop("shared"), "met-marks")
+    links = [met.where(F.col("mark") != F.col(end)).where(near("mark", end)).select("mark", end).toDF("a", "b") for end in ("low", "high")]
+    parts = components(links[0].union(links[1]).distinct())
+    parts = written(parts.select(F.col("node").alias("mark"), F.col("component").alias("part")), "mark-parts")
+
+    members = met.where("n > 2").join(parts, "mark", "left").select("key", "mark", F.coalesce("part", "mark").alias("part"))
     members = written(members, "mark-members")
     sizes = members.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))

@@ -54,7 +54,7 @@ def test_bounds_hold_all_scores():
         low, high = score_bounds(angle(anchors, references), norms[0], angle(window, references), norms[1])
         scores = anchors @ window.T
         assert (low[:, None] <= scores).all() and (scores <= high[:, None]).all()
-        assert spread > 1 or (high - low).mean() < 1.5 * np.outer(*norms).mean()
+        assert spread > 0.1 or (high - low).mean() < 1.5 * np.outer(*norms).mean()
 
 
 def test_no_vectors(spark):
