@@ -185,12 +185,14 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     rows = _lay_out(words)
     held = rows.where(F.col("asks") == HELD).groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_WORDS).alias("blocks"))
+    held = written(held, "word-keys")
     own, every = F.pmod(F.xxhash64("word"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = rows.join(held, "key")
     blocks = rows.where(F.col("asks") == HELD).select("*", own.alias("row"), every.alias("column")).union(
         rows.where(F.col("asks") != HELD).select("*", every.alias("row"), own.alias("column"))
     )
-    found = blocks.drop("blocks").groupBy("key", "row", "column").applyInArrow(
+    blocks = blocks.drop("blocks").repartition("key", "row", "column")  # else a key's blocks could stay in one task
+    found = blocks.groupBy("key", "row", "column").applyInArrow(
         near_in_block, "word string, near long, near_n long, near_word string"
     )
     first = F.min(F.struct((-F.col("near_n")).alias("k"), "near_word"))
