@@ -140,15 +140,19 @@ def best_in_shard(shard: pa.Table, asks: pa.Table, k: int, other_labels: bool) -
 
 
 def best_scores(rows: DataFrame, asks: DataFrame, k: int, other_labels: bool) -> DataFrame:
-    """The k best of all ``rows`` with the same ``key``, for every range of every anchor."""
-    shards = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards"))
-    blocks = asks.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ANCHORS).alias("blocks"))
-    grid = written(shards.join(blocks, "key"), "grid")
+    """The k best of all ``rows`` for every range of every anchor: of the same label, or of all others."""
+    shards = F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards")
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ANCHORS).alias("blocks")
+    if other_labels:
+        number = [F.lit(max(1, t.agg(n).first()[0])).alias(name) for t, n, name in ((rows, shards, "shards"), (asks, blocks, "blocks"))]
+        rows, asks, cell = rows.select("*", *number), asks.select("*", *number), ["shard", "block"]
+    else:
+        grid = written(rows.groupBy("label").agg(shards).join(asks.groupBy("label").agg(blocks), "label"), "grid")
+        rows, asks, cell = rows.join(grid, "label"), asks.join(grid, "label"), ["label", "shard", "block"]
     own = lambda n: F.pmod(F.xxhash64("vec_id"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    rows = rows.join(grid, "key").select("*", own("shards").alias("shard"), every("blocks").alias("block")).drop("shards", "blocks")
-    asks = asks.join(grid, "key").select("*", own("blocks").alias("block"), every("shards").alias("shard")).drop("shards", "blocks")
-    cell = ["key", "shard", "block"]
+    rows = rows.select("*", own("shards").alias("shard"), every("blocks").alias("block")).drop("shards", "blocks")
+    asks = asks.select("*", own("blocks").alias("block"), every("shards").alias("shard")).drop("shards", "blocks")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return best_in_shard(shard, block, k, other_labels)
@@ -181,9 +185,8 @@ def hard_negatives(
     rows = written(with_angles(known), "angles")
     anchors = written(rows.join(known.where("anchor").select("vec_id"), "vec_id", "left_semi"), "anchors")
 
-    label = F.col("label").cast("string").alias("key")
     ends = [F.array(F.lit(s * 2**62)).alias(name) for s, name in ((-1, "low"), (1, "high"))]
-    near = best_scores(rows.select("*", label), anchors.select("*", label, *ends), positives, False)
+    near = best_scores(rows, anchors.select("*", *ends), positives, False)
     near = written(near.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), "rank"), "positives")
 
     # A score is a whole number, so its range ends at the whole numbers inside.
@@ -191,9 +194,9 @@ def hard_negatives(
     most = F.expr(f"({high} * positive_score - pmod({high} * positive_score, 100)) div 100")
     ranges = near.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", least.alias("low"), most.alias("high")))).alias("r"))
     asks = anchors.join(ranges, anchors["vec_id"] == ranges["anchor_id"]).select(
-        anchors["*"], F.lit("").alias("key"), F.col("r.low").alias("low"), F.col("r.high").alias("high")
+        anchors["*"], F.col("r.low").alias("low"), F.col("r.high").alias("high")
     )
-    hard = best_scores(rows.select("*", F.lit("").alias("key")), asks, negatives, True).select(
+    hard = best_scores(rows, asks, negatives, True).select(
         "anchor_id", (F.col("place") + 1).alias("place"), "rank", F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score")
     )
     return near.withColumnRenamed("rank", "place").join(hard, ["anchor_id", "place"]).select(
