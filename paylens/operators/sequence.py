@@ -9,7 +9,7 @@ piece, so the work stays spread however many rows there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,33 @@ def prefix_max(
     out = local.join(F.broadcast(earlier), "__bucket")
     # greatest() skips NULLs, so a missing side does not blank the result.
     return out.withColumn(name, F.greatest("__inner", "__outer")).drop("__bucket", "__inner", "__outer")
+
+
+def neighbour(
+    rows: DataFrame, keys: list[str], period: str, order: list[str], value: Column, name: str, ahead: bool = False
+) -> DataFrame:
+    """Adds ``value`` of the row before (``ahead``: after) in ``order`` among those with equal ``keys``.
+
+    ``period`` is a column that grows with the order. Rows are compared inside
+    their period, and one row per period carries the value over to the next,
+    so that a key with a large share of all rows is spread over its periods.
+    """
+    by = (lambda c: F.desc(c)) if ahead else (lambda c: F.asc(c))
+    last = (F.min_by if ahead else F.max_by)(value, F.struct(*order)).alias("__carried")
+    ends = rows.groupBy(*keys, period).agg(last)
+    carried = ends.withColumn("__carried", F.lag("__carried").over(Window.partitionBy(*keys).orderBy(by(period))))
+    inside = F.lag(value).over(Window.partitionBy(*keys, period).orderBy(*map(by, order)))
+    return rows.withColumn(name, inside).join(carried, [*keys, period]).withColumn(
+        name, F.coalesce(name, "__carried")
+    ).drop("__carried")
+
+
+def running_max(rows: DataFrame, keys: list[str], period: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """Adds the largest ``value`` up to each row (equal ones included), spread over periods like ``neighbour``."""
+    ends = rows.groupBy(*keys, period).agg(F.max(value).alias("__carried"))
+    before = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("__carried", F.max("__carried").over(before))
+    inside = F.max(value).over(Window.partitionBy(*keys, period).orderBy(*order))
+    return rows.withColumn(name, inside).join(carried, [*keys, period]).withColumn(
+        name, F.greatest(name, "__carried")
+    ).drop("__carried")

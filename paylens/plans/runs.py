@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import cleanse, fraud_model, investigation, merge, quality, reports, velocity
+from paylens.operators import accounts, cleanse, fraud_model, investigation, merge, quality, reports, velocity
 from paylens.plans import jobs
 from paylens.schema import (
     ACCOUNT_VELOCITY_COLUMNS,
@@ -277,6 +277,35 @@ def fraud_model_scores(spark: SparkSession, data_dir: str, split: str = "2025-06
     )
 
 
+# ---------------------------------------------------------------- accounts over time
+
+
+def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of each sender's transactions at their full length."""
+    return accounts.activity_bursts(clean_silver(spark, data_dir))
+
+
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balance over time, and where it doesn't continue."""
+    bronze = jobs.bronze_rows(landing(spark, data_dir)).withColumn("to_merchant", investigation.is_merchant("nameDest"))
+    return accounts.account_balance_history(cleanse.clean_and_mask(bronze))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's amounts are high for their sender's last seven days."""
+    return accounts.unusual_amounts(clean_silver(spark, data_dir))
+
+
+def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by the share of received money that stems from fraud."""
+    return accounts.fraud_exposure(clean_silver(spark, data_dir))
+
+
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volumes, fraud and active accounts per day, week and month."""
+    return accounts.period_report(clean_silver(spark, data_dir))
+
+
 # ---------------------------------------------------------------- layers, counted
 
 
