@@ -126,12 +126,17 @@ def start_velocity_stream(
     are no more; otherwise its filter lags one batch behind."""
     spark = landing.sparkSession
     use_rocksdb_state(spark)
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     scored = velocity_stream(silver_rows(landing, settings), settings)
     if alerts_only:
         scored = scored.where(F.col("is_suspicious"))
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).toTable(table)
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several, None)
+    spark.conf.set(several, "false")
+    try:
+        return _trigger(writer, trigger).toTable(table)  # the query keeps the settings it starts with
+    finally:
+        spark.conf.unset(several) if before is None else spark.conf.set(several, before)
 
 
 class LateRowsListener(StreamingQueryListener):
@@ -175,6 +180,9 @@ class SilverMerge:
     each micro-batch (a fail rule stops the stream), then clean, mask and
     insert-only merge them into the silver table.
 
+    Files of one micro-batch are merged in the order in which they landed, so the
+    table doesn't depend on how many there are.
+
     Each micro-batch has a partition of its own, ``merge_batch``. A batch that
     runs again, after a crash that left all, part or none of its rows, is
     compared with the other batches only and replaces that partition. Stored
@@ -198,6 +206,9 @@ class SilverMerge:
             batch = cleanse.stamp_ingestion(batch)
         checked = quality.apply_rules(batch, self.rules).rows
         rows = cleanse.stamp_processing(silver_rows(checked, self.settings)).select(*SILVER_STAMPED_COLUMNS)
+        self.ensure_table(batch.sparkSession, rows.schema)
+        if "file_time" in rows.columns:
+            rows = merge.replay_insert_only(rows, self.settings.merge_keys, "file_time")
         first, last = rows.agg(F.min("step"), F.max("step")).first()
         others = batch.sparkSession.table(self.table).where(
             (F.col("merge_batch") != batch_id) & F.col("step").between(F.lit(first), F.lit(last))
