@@ -1,19 +1,20 @@
 """Judges documents by how well a model of trusted text predicts them.
 
-The model counts all words and pairs of neighbouring words of the trusted
-texts. A word's chance depends on the word before it. If that pair was never
-seen, the word's own count decides; if the word was never seen either, its
-spelling does. How likely each of these steps back is comes from how many
-different words have followed so far.
+The model is an interpolated, modified Kneser-Ney model of words and pairs of
+neighbouring words. A pair's count, less a discount, gives the chance of its
+second word after the first; what the discounts free goes to the chance of the
+second word alone. That chance comes from how many different words stand before
+it in the trusted texts, and what is freed there goes to the word's spelling,
+so unseen words have a chance too.
 
 Counts grow with the text, so no task has them all: they are joined with the
 words and pairs of each document by hash. The logarithm of a text's chance is
 made a plain sum for that, with one term for each of its words and pairs.
 
-Spelling is judged by an interpolated, modified Kneser-Ney model of four
-symbols in a row. A symbol is a letter, or the kind of any other character:
-capital, digit, space, line break, letter beyond ASCII, mark. This model has at
-most ``SYMBOLS`` ** 4 entries, so every task has it.
+Spelling is judged by a model of the same kind over four symbols in a row. A
+symbol is a letter, or the kind of any other character: capital, digit, space,
+line break, letter beyond ASCII, mark. This model has at most ``SYMBOLS`` ** 4
+entries, so every task has it.
 
 A document is rejected when its perplexity lies outside the range that trusted
 documents of its language have, with allowance for short texts.
@@ -21,11 +22,12 @@ documents of its language have, with allowance for short texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,9 +95,9 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
     return partial.groupBy("gram").agg(F.sum("times").alias("times"))
 
 
-def _discounts(times: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and 3 or more."""
-    n = [max(1, int((times == k).sum())) for k in range(1, 5)]
+def _discounts(kinds: Sequence[int]) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
+    n = [max(1, int(k)) for k in kinds]
     share = n[0] / (n[0] + 2 * n[1])
     return np.array([0.0, *(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.1, k) for k in (1, 2, 3))])
 
@@ -111,7 +113,7 @@ def probabilities(times: np.ndarray) -> np.ndarray:
         levels.append((levels[-1] > 0).sum(0))
 
     def refine(shorter: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        off = _discounts(counts)[np.minimum(counts, 3)]
+        off = _discounts([(counts == k).sum() for k in range(1, 5)])[np.minimum(counts, 3)]
         total = counts.sum(-1, keepdims=True)
         seen = np.maximum(total, 1)
         return np.where(total > 0, (counts - off) / seen + off.sum(-1, keepdims=True) / seen * shorter, shorter)
@@ -166,45 +168,66 @@ def _pairs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _mixed(words[at] * _ODD + words[at + 1]), at
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Rows (gram, one, other, times) of all words and pairs; only a pair has ``one`` and ``other``."""
+def count_words(docs: DataFrame, letters: Broadcast, made: int, text: str = "text") -> DataFrame:
+    """Rows (gram, one, other, times, spelled) of all words and pairs; only a pair has ``one`` and ``other``.
+
+    ``spelled`` adds up how likely the spelling of each occurrence of a word is.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = resident(("letter-chances", made), lambda: letters.value)
         for part in (part for batch in batches for part in slices(batch.column(0))):
-            words, owner, _ = _words(part)
+            words, owner, spelled = _words(part, chances)
             pairs, at = _pairs(words, owner)
-            seen, times = np.unique(words, return_counts=True)
+            seen, group, times = np.unique(words, return_inverse=True, return_counts=True)
             none = pa.nulls(len(seen), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), none, none, pa.array(times)], names)
+            sums = pa.array(np.bincount(group, spelled, len(seen)))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), none, none, pa.array(times), sums], names)
             seen, where, times = np.unique(pairs, return_index=True, return_counts=True)
             both = (words[at[where] + k].view(np.int64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen.view(np.int64), *both, times)], names)
+            columns = [pa.array(x) for x in (seen.view(np.int64), *both, times)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(seen), pa.float64())], names)
 
-    names = ["gram", "one", "other", "times"]
-    partial = docs.select(text).mapInArrow(count, "gram long, one long, other long, times long")
-    return partial.groupBy("gram").agg(F.max("one").alias("one"), F.max("other").alias("other"), F.sum("times").alias("times"))
+    names = ["gram", "one", "other", "times", "spelled"]
+    partial = docs.select(text).mapInArrow(count, "gram long, one long, other long, times long, spelled double")
+    return partial.groupBy("gram").agg(
+        F.max("one").alias("one"), F.max("other").alias("other"), F.sum("times").alias("times"), F.sum("spelled").alias("spelled")
+    )
 
 
-def word_model(docs: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+def word_model(counts: DataFrame) -> tuple[DataFrame, float]:
     """Rows (gram, seen, term), and the logarithm of the chance that a word is new.
 
     ``seen`` is how often the texts have a word or pair, ``term`` what each
-    occurrence adds to the logarithm of a text's chance. A pair's term makes up
-    for what its second word adds alone.
+    occurrence adds to the logarithm of a text's chance. A word's term holds its
+    chance alone and, as the word before another, the share that its pairs leave
+    to words alone. A pair's term makes up for both.
     """
-    counts = written(count_words(docs, text), "word-grams")
+    counts = written(counts, "word-grams")
     words, pairs = counts.where("one IS NULL"), counts.where("one IS NOT NULL")
-    kinds, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
-    everything = float(np.log(kinds + total + 1))
-    followers = pairs.groupBy(F.col("one").alias("gram")).agg(F.count(F.lit(1)).alias("followers"))
-    words = written(words.join(followers, "gram", "left").select("gram", "times", "followers"), "words")
-    step_back = F.coalesce(F.log("followers") - F.log(F.col("times") + F.col("followers")), F.lit(0.0))
-    alone = words.select("gram", F.col("times").alias("seen"), (F.log("times") - everything + step_back).alias("term"))
-    one = words.select(F.col("gram").alias("one"), F.log("followers").alias("log_followers"))
-    other = words.select(F.col("gram").alias("other"), F.log("times").alias("log_times"))
-    term = F.log("times") - F.col("log_followers") - F.col("log_times") + everything
-    together = pairs.join(one, "one").join(other, "other").select("gram", F.col("times").alias("seen"), term.alias("term"))
-    return alone.unionByName(together), float(np.log(kinds + 1)) - everything
+    how_many = lambda column: [F.count_if(F.col(column) == k) for k in range(1, 5)]
+    off = lambda column, by: F.element_at(F.array(*map(F.lit, by.tolist())), F.least(F.col(column), F.lit(3)).cast("int") + 1)
+
+    by_times = _discounts(pairs.agg(*how_many("times")).first())
+    after = pairs.groupBy(F.col("one").alias("gram")).agg(F.sum("times").alias("pairs"), F.sum(off("times", by_times)).alias("freed"))
+    before = pairs.groupBy(F.col("other").alias("gram")).agg(F.count(F.lit(1)).alias("before"))
+    words = words.join(after, "gram", "left").join(before, "gram", "left").select(
+        "gram", "times", "spelled", "pairs", "freed", F.coalesce("before", F.lit(0)).alias("before")
+    )
+    words = written(words, "words")
+    *kinds, total = words.agg(*how_many("before"), F.sum("before")).first()
+    by_before = _discounts(kinds)
+    freed = (words.agg(F.sum(off("before", by_before))).first()[0] or 0.0) / total if total else 1.0
+    chance = (F.col("before") - off("before", by_before)) / (total or 1) + freed * F.exp(F.col("spelled") / F.col("times"))
+    words = words.select("gram", "times", "pairs", F.log(chance).alias("alone"), F.log(F.col("freed") / F.col("pairs")).alias("left"))
+
+    singles = words.select("gram", F.col("times").alias("seen"), (F.col("alone") + F.coalesce("left", F.lit(0.0))).alias("term"))
+    one = words.select(F.col("gram").alias("one"), "pairs", "left")
+    other = words.select(F.col("gram").alias("other"), "alone")
+    back = F.col("left") + F.col("alone")
+    together = F.log((F.col("times") - off("times", by_times)) / F.col("pairs") + F.exp(back)) - back
+    joined = pairs.join(one, "one").join(other, "other").select("gram", F.col("times").alias("seen"), together.alias("term"))
+    return singles.unionByName(joined), float(np.log(freed or 1.0))
 
 
 def text_chances(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -214,8 +237,8 @@ def text_chances(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     that a trusted text isn't judged by itself.
     """
     letters = train(trusted) - np.log(_CHOICES)[np.arange(SYMBOLS**ORDER) % SYMBOLS].astype(np.float32)
-    model, new = word_model(trusted)
     shared, made = docs.sparkSession.sparkContext.broadcast(letters), hash(letters.tobytes())
+    model, new = word_model(count_words(trusted, shared, made))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chances = resident(("letter-chances", made), lambda: shared.value)
