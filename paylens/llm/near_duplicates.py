@@ -264,6 +264,20 @@ def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, miss: flo
     return asking.union(asked).groupBy("first", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
+def possible_members(rows: DataFrame, members: DataFrame, words: int = 1 << 18) -> DataFrame:
+    """The rows whose doc_id is, or looks like, one of ``members``, found without a shuffle.
+
+    Each member sets one of 64 * ``words`` bits, so the table that all tasks get
+    has ``words`` rows at most. The more members, the more other rows stay.
+    """
+    place = f"pmod(xxhash64(doc_id), {64 * words}L)"
+    word, place = F.expr(f"{place} div 64"), F.expr(f"cast({place} % 64 AS int)")
+    bits = members.select(word.alias("word"), place.alias("place")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, place))").alias("bits"))
+    return rows.withColumns({"word": word, "place": place}).join(F.broadcast(written(bits, "member-bits")), "word").where(
+        "getbit(bits, place) = 1"
+    ).select(*rows.columns)
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80, miss: float = 1e-6
 ) -> DataFrame:
@@ -291,8 +305,9 @@ def near_duplicate_groups(
 
     signatures = heads.select("doc_id", "signature")
     candidates = met.select("doc_id").union(met.select("first")).distinct()
-    texts = docs.select("doc_id", F.col(text).alias("body")).join(candidates, "doc_id", "left_semi")
-    texts = written(texts, "candidate-texts")  # the only time that all texts are shuffled
+    candidates = written(candidates, "candidates")
+    texts = possible_members(docs.select("doc_id", F.col(text).alias("body")), candidates)
+    texts = written(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     pairs = met.toDF("a", "b")
     for side in ("b", "a"):
         pairs = pairs.join(signatures.toDF(side, f"signature_{side}"), side)
