@@ -10,6 +10,7 @@ record that names the other one.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -85,6 +86,10 @@ def _parsed(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda urn: int(urn[10:-1]) if urn and urn != "<urn:page:>" else None
+    payload = rest[: int(fields["Content-Length"])]
+    said = (fields["WARC-Payload-Digest"], fields["X-Payload-Length"])
+    if fields["WARC-Type"] == "response" and said != (f"sha256:{hashlib.sha256(payload).hexdigest()}", str(len(payload))):
+        raise ValueError(f"The payload of {fields['WARC-Record-ID']} is damaged.")
     return {
         "page_id": number(fields["WARC-Record-ID"]),
         "record_type": fields["WARC-Type"],
@@ -92,7 +97,7 @@ def _parsed(record: bytes) -> dict:
         "url": fields["WARC-Target-URI"],
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
         "payload_bytes": int(fields["X-Payload-Length"]),
-        "payload": rest[: int(fields["Content-Length"])],
+        "payload": payload,
     }
 
 
@@ -178,7 +183,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives named in column ``archive``.
 
     Reads each archive from its start, a frame at a time, so memory holds one
-    record and the dictionary.
+    record and the dictionary. A payload that doesn't have the digest and length
+    on record is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +218,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ])
     names = archives.select("archive").distinct()
-    return names.repartition(partitions_for(names), "archive").mapInArrow(read, RECORD)
+    return names.repartition(partitions_for(names)).mapInArrow(read, RECORD)  # with a key, Spark may leave all in one task
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

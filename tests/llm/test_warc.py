@@ -2,9 +2,11 @@
 
 import hashlib
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from paylens.llm import warc
 from paylens.llm.warc import archive_pages, read_archives, revisits, write_archives
 
 
@@ -35,7 +37,8 @@ def test_several_archives_and_single_records(spark, tmp_path):
     index = write_archives(revisits(pages), f"file://{tmp_path}", archive_bytes=50_000, sample_bytes=20_000,
                            dictionary_bytes=2_000)
     assert index.select("archive").distinct().count() > 2
-    assert read_archives(index).count() == 400
+    records = read_archives(index).withColumn("task", F.spark_partition_id())
+    assert records.count() == 400 and records.select("task").distinct().count() > 1
     one = index.where("page_id = 321").first()
     with open(one.archive.removeprefix("file://"), "rb") as f:
         content = f.read()
@@ -44,3 +47,12 @@ def test_several_archives_and_single_records(spark, tmp_path):
         content[one.offset : one.offset + one.length]
     )
     assert b"<urn:page:321>" in record and b"<html>321 " in record
+
+
+def test_damaged_payloads_are_errors():
+    page = {"page_id": 1, "url": "u", "html": "some text", "record_type": "response", "refers_to": None,
+            "payload_digest": hashlib.sha256(b"some text").hexdigest()}
+    record = warc._record(page)
+    assert warc._parsed(record)["payload"] == b"some text"
+    with pytest.raises(ValueError, match="damaged"):
+        warc._parsed(record.replace(b"some text", b"same text"))
