@@ -9,12 +9,13 @@ result as a DataFrame (the stored table where the job writes one).
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import accounts, cleanse, fraud_model, investigation, merge, quality, reports, velocity
-from paylens.plans import jobs
+from paylens.plans import jobs, pseudonyms
 from paylens.schema import (
     ACCOUNT_VELOCITY_COLUMNS,
     COMPACT_REPORT_COLUMNS,
@@ -25,6 +26,7 @@ from paylens.schema import (
 )
 from paylens.settings import DEFAULT_SETTINGS, Settings
 from paylens.sources import tables
+from paylens.sources.landing import lossy_lines
 from paylens.streaming import replay
 from paylens.workspace import Workspace
 
@@ -148,6 +150,15 @@ def fail_rule_check(spark: SparkSession, data_dir: str, raise_on_fail: bool = Tr
     return counts
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing CSV lines that lose data when they are read, written to a quarantine table."""
+    prepare(spark)
+    table = Workspace(spark).table("csv_lines_quarantine")
+    faulty = lossy_lines(spark.read.parquet(f"{data_dir}/csv_lines.parquet"))
+    tables.write_table(faulty, table, mode="overwrite", layer="bronze", comment="CSV lines to be corrected and sent again")
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- layers
 
 
@@ -239,6 +250,20 @@ def masking_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.masking_collisions(raw_clean).select("account_digest", "raw_ids", "n_ids")
 
 
+def pseudonym_rotation(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Silver with account pseudonyms under ``secret``, after silver and gold had plain digests.
+
+    Without a secret a new one is drawn and forgotten, so nobody can link the
+    pseudonyms to accounts or to other runs.
+    """
+    ws, s = Workspace(spark), DEFAULT_SETTINGS
+    jobs.bronze_batch_load(landing(spark, data_dir), ws.table(s.bronze_table))
+    bronze = spark.table(ws.table(s.bronze_table))
+    jobs.silver_clean(bronze, rules(spark, data_dir), ws.table(s.silver_table))
+    pseudonyms.rotate_pseudonyms(bronze, secret or secrets.token_hex(32), ws.database)
+    return jobs.stored(spark, ws.table(s.silver_table), jobs.SILVER_STAMPED_COLUMNS)
+
+
 # ---------------------------------------------------------------- investigation
 
 

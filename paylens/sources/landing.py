@@ -54,6 +54,44 @@ def read_csv_with_schema_document(spark: SparkSession, path: str, schema_path: s
     return read_transactions_csv(spark, path, load_schema_document(schema_path))
 
 
+#: A cell with the comma before it; commas between double quotes belong to the cell.
+_CELL = r',(?:(?:"[^"]*")+[^,]*|[^,]*)'
+
+
+def lossy_lines(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    """The lines of landing CSV files from which ``read_transactions_csv`` silently loses data.
+
+    ``lines`` has file_name, line_no (from 1) and line. A header is listed if
+    it doesn't name the schema's columns in order, as the file may hold other
+    data than it is read as. Another line is listed if it has too few or too
+    many cells, or a cell that its column's type can't hold. Blank lines and
+    empty cells lose nothing. ``cells`` counts a line's cells, and
+    ``lost_columns`` names those that are read as NULL in spite of their text.
+    """
+    names = schema.fieldNames()
+    texts = ", ".join(f"`{name}` string" for name in names)
+    read = lines.select(
+        "file_name", "line_no", "line",
+        F.regexp_count(F.concat(F.lit(","), "line"), F.lit(_CELL)).cast("long").alias("cells"),
+        F.from_csv("line", texts).alias("text"),
+        F.from_csv("line", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)).alias("value"),
+    )
+    lost = F.array_compact(F.array(*[
+        F.when((F.length(F.col("text")[name]) > 0) & F.col("value")[name].isNull(), F.lit(name)) for name in names
+    ]))
+    is_header = F.col("line_no") == 1
+    named = F.array(*[F.col("text")[name] for name in names]) == F.array(*map(F.lit, names))
+    read = read.withColumns({
+        "lost_columns": F.when(is_header, F.array().cast("array<string>")).otherwise(lost),
+        "misnamed": ~F.coalesce(named, F.lit(False)),
+    })
+    odd_size = F.col("cells") != len(names)
+    return read.where(
+        (is_header & (F.col("misnamed") | odd_size))
+        | (~is_header & (F.trim("line") != "") & (odd_size | (F.size("lost_columns") > 0)))
+    ).select("file_name", "line_no", "line", "cells", "lost_columns")
+
+
 def with_source_path(df: DataFrame, landing_root: str, name: str = "source_file") -> DataFrame:
     """Adds each row's landing file path relative to ``landing_root``.
 
