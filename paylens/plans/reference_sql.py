@@ -365,6 +365,26 @@ FROM transfers t JOIN once c
 GROUP BY t.id, t.nameOrig, t.nameDest, t.event_time, t.amount, t.isFraud
 """
 
+_EARLIER = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+_LAST_DAY = "RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+
+FRAUD_FEATURES = f"""{_ONCE},
+dated AS (SELECT *, row_number() OVER () AS id FROM once WHERE event_time IS NOT NULL),
+incoming AS (
+    SELECT id, sum(received) OVER (PARTITION BY account ORDER BY event_time {_LAST_DAY}) AS received_amount
+    FROM (SELECT id, nameOrig AS account, event_time, NULL AS received FROM dated
+          UNION ALL SELECT NULL, nameDest, event_time, amount FROM dated)
+)
+SELECT nameOrig, nameDest, type AS transaction_type, event_time, amount, isFraud,
+       count(*) OVER (PARTITION BY nameOrig ORDER BY event_time {_LAST_DAY}) AS sent_count,
+       coalesce(sum(amount) OVER (PARTITION BY nameOrig ORDER BY event_time {_LAST_DAY}), 0) AS sent_amount,
+       coalesce(received_amount, 0) AS received_amount,
+       count(DISTINCT nameOrig) OVER (PARTITION BY nameDest ORDER BY event_time {_LAST_DAY}) AS recipient_senders,
+       count(*) OVER (PARTITION BY nameOrig, nameDest ORDER BY event_time {_EARLIER}) AS paid_before,
+       max(event_time) OVER (PARTITION BY nameOrig ORDER BY event_time {_EARLIER}) AS last_sent
+FROM dated JOIN incoming USING (id)
+"""
+
 FRAUD_RINGS = _ONCE.replace("WITH", "WITH RECURSIVE", 1) + """,
 fraud AS (SELECT * FROM once WHERE isFraud = 1),
 links AS (

@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import accounts, cleanse, fraud_model, investigation, merge, quality, reports, velocity
+from paylens.operators import accounts, cleanse, fraud_model, history, investigation, merge, quality, reports, velocity
 from paylens.plans import jobs, pseudonyms
 from paylens.schema import (
     ACCOUNT_VELOCITY_COLUMNS,
@@ -288,6 +288,13 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.balance_reconciliation(clean)
 
 
+def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and stores the training table for fraud models."""
+    table = Workspace(spark).table("fraud_features")
+    tables.write_table(history.fraud_features(clean_silver(spark, data_dir)), table, layer="gold")
+    return spark.table(table)
+
+
 def fraud_model_scores(spark: SparkSession, data_dir: str, split: str = "2025-06-24 00:00:00") -> DataFrame:
     """Trains a fraud model on the transactions before ``split``, stores it,
     and scores the later ones with the stored model."""

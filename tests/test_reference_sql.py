@@ -37,6 +37,7 @@ CASES = [
     ("stream_velocity_batched", ref.STREAM_VELOCITY_BATCHED),
     ("csv_export_chunked", ref.CSV_EXPORT_CHUNKED),
     ("silver_quarantine", ref.SILVER_QUARANTINE),
+    ("fraud_features", ref.FRAUD_FEATURES),
     ("fraud_rings", ref.FRAUD_RINGS),
     ("cash_out_trails", ref.CASH_OUT_TRAILS),
     ("alert_backtest", ref.ALERT_BACKTEST),
