@@ -10,7 +10,8 @@ used twice:
    share such a token with another line can match at all; few do.
 2. Among those, with the rarest tokens first, so that passages which thousands
    of lines share hardly ever bring two lines together. Sizes and the tokens'
-   positions rule out most of the pairs left, and the rest are compared.
+   positions rule out most of the pairs left, and the rest are compared. A line
+   that has found its match among the first lines stops asking.
 
 Equal lines are one line to all this, with the place where it first occurs.
 """
@@ -58,6 +59,18 @@ def _prefix(size: Column, percent: int) -> Column:
     return (size - F.ceil(size * percent / 100) + 1).cast("int")
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The places of lines that match the earlier line they are paired with."""
+    pairs = written(pairs, "line-pairs")
+    # Spark knows the size of what is written, so few pairs don't make it shuffle all sets.
+    paired = pairs.select("place").union(pairs.select("earlier"))
+    sets = written(sets.join(paired, "place", "left_semi"), "paired-sets")
+    others = sets.toDF("earlier", "earlier_tokens")
+    both = F.size(F.array_intersect("tokens", "earlier_tokens"))
+    either = F.size("tokens") + F.size("earlier_tokens") - both
+    return pairs.join(sets, "place").join(others, "earlier").where(100 * both >= percent * either).select("place").distinct()
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, line_no) of all lines that match an earlier one.
 
@@ -80,29 +93,29 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
 
     chosen = firsts.join(likely, "line_a", "left_semi").select("first.*")
     sets = _lines(docs, text).join(chosen, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    number = F.monotonically_increasing_id().alias("line")  # fixed from here on, as the rows are written
-    sets = written(_with_tokens(sets, width).select(number, place.alias("place"), "tokens"), "line-sets")
+    sets = written(_with_tokens(sets, width).select(place.alias("place"), "tokens"), "line-sets")
 
-    tokens = sets.select("line", size.alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.select("place", size.alias("size"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    line = Window.partitionBy("line")  # tokens of no other line come first, and only their number matters
+    line = Window.partitionBy("place")  # tokens of no other line come first, and only their number matters
     alone = F.col("size") - F.count(F.lit(1)).over(line)
     rare = tokens.join(counts, "token").withColumn("at", alone + F.row_number().over(line.orderBy("times", "token")))
-    rare = written(rare.where(F.col("at") <= _prefix(F.col("size"), percent)), "rare-tokens")
-
-    x, y = rare.alias("x"), rare.alias("y")
+    rare = rare.where(F.col("at") <= _prefix(F.col("size"), percent)).select("place", "size", "token", "at")
+    rare = written(rare, "rare-tokens")
+
+    # One earlier match is enough. Most copies match the first line of their size that has one of
+    # their rare tokens, so only the others are compared with all lines before them.
+    leaders = rare.groupBy("token", "size").agg(F.min("place").alias("earlier"))
+    led = rare.join(leaders, ["token", "size"]).where("earlier < place").select("place", "earlier").distinct()
+    led = written(_similar(led, sets, percent), "led-lines")
+    x, y = rare.alias("x"), rare.join(led, "place", "left_anti").alias("y")
     needed = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
     pairs = x.join(y, F.expr(
-        f"x.token = y.token AND x.line < y.line"
+        f"x.token = y.token AND x.place < y.place"
         f" AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
         f" AND 1 + least(x.size - x.at, y.size - y.at) >= {needed}"
-    )).select(F.col("x.line").alias("one"), F.col("y.line").alias("other")).distinct()
-    for side in ("one", "other"):
-        pairs = pairs.join(sets.toDF(side, f"{side}_place", f"{side}_tokens"), side)
-    both = F.size(F.array_intersect("one_tokens", "other_tokens"))
-    either = F.size("one_tokens") + F.size("other_tokens") - both
-    later = pairs.where(100 * both >= percent * either)
-    later = later.select(F.greatest("one_place", "other_place").alias("first")).distinct()
+    )).select(F.col("y.place").alias("place"), F.col("x.place").alias("earlier")).distinct()
+    later = led.union(_similar(pairs, sets, percent)).toDF("first")
 
     matched = firsts.join(later.withColumn("matched", F.lit(True)), "first", "left")
     again = lines.join(matched, _LINE).where(F.col("matched") | (place != F.col("first")))
