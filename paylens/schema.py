@@ -112,13 +112,3 @@ COMPACT_REPORT_COLUMNS = (
     "unique_originators",
     "fraud_rate",
 )
-
-
-def silver_column_order(columns: list[str] | tuple[str, ...]) -> list[str]:
-    """Silver layout: bronze columns without the IDs, then the masked IDs.
-
-    Masking moves ``nameOrig`` and ``nameDest`` to the end of the bronze
-    columns; enrichment columns follow them.
-    """
-    rest = [c for c in columns if c not in ACCOUNT_COLUMNS]
-    return rest + list(ACCOUNT_COLUMNS)

@@ -238,12 +238,6 @@ def read_export(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
     return raw.select(*fixed)
 
 
-def rows_loaded_since(table: DataFrame, since, stamp_col: str = "ingestion_timestamp") -> DataFrame:
-    """Changes of an append-only table since an earlier load: the rows whose
-    load stamp is later, all of them inserts."""
-    return table.where(F.col(stamp_col) > F.lit(since)).withColumn("change_type", F.lit("insert"))
-
-
 def change_feed(
     before: DataFrame,
     after: DataFrame,
