@@ -93,15 +93,17 @@ def repeated_lines(docs: DataFrame, text: str = "text", width: int = 5, percent:
 
     chosen = firsts.join(likely, "line_a", "left_semi").select("first.*")
     sets = _lines(docs, text).join(chosen, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    sets = written(_with_tokens(sets, width).select(place.alias("place"), "tokens"), "line-sets")
+    number = F.monotonically_increasing_id().alias("line")  # fixed from here on, as the rows are written
+    sets = written(_with_tokens(sets, width).select(number, place.alias("place"), "tokens"), "line-sets")
 
-    tokens = sets.select("place", size.alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.select("line", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    line = Window.partitionBy("place")  # tokens of no other line come first, and only their number matters
-    alone = F.col("size") - F.count(F.lit(1)).over(line)
-    rare = tokens.join(counts, "token").withColumn("at", alone + F.row_number().over(line.orderBy("times", "token")))
+    line = Window.partitionBy("line")  # tokens of no other line come first, and only their number matters
+    rank = F.row_number().over(line.orderBy("times", "token")) - F.count(F.lit(1)).over(line)
+    ranked = tokens.join(counts, "token").select("line", "token", rank.alias("rank"))
+    rare = ranked.join(sets.select("line", "place", size.alias("size")), "line").withColumn("at", F.col("size") + F.col("rank"))
     rare = rare.where(F.col("at") <= _prefix(F.col("size"), percent)).select("place", "size", "token", "at")
-    rare = written(rare, "rare-tokens")
+    rare, sets = written(rare, "rare-tokens"), sets.select("place", "tokens")
 
     # One earlier match is enough. Most copies match the first line of their size that has one of
     # their rare tokens, so only the others are compared with all lines before them.
