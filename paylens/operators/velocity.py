@@ -1,15 +1,16 @@
 """Velocity metrics: how much money an account moves per sliding time window.
 
 ``window(t, "1 hour", "15 minutes")`` places each row in four half-open,
-epoch-aligned windows; Spark plans it as an Expand feeding a partial and a
-final hash aggregate, so the grouping costs one shuffle on (keys, window).
-Because the window is part of the grouping key, a hot sender's rows spread
-over many groups and partitions instead of landing in one task.
+epoch-aligned windows. Grouping by keys and window would shuffle each row once
+per window. Where the keys include the date, rows are shuffled by the keys
+first and placed in their windows afterwards, so each travels once; a hot
+sender's rows still spread over dates and types. Without a date, or on a
+stream, the window is part of what rows are shuffled by.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import event_time_from_step, is_suspicious, risk_score
@@ -29,6 +30,12 @@ def window_measures(settings: Settings = DEFAULT_SETTINGS) -> list:
     ]
 
 
+def _starts(time_col: str, size: str, slide: str) -> Column:
+    """The starts of all windows that hold a time, as an array."""
+    latest = F.window(time_col, slide)["start"]
+    return F.sequence(latest, F.expr(f"`{time_col}` - INTERVAL {size} + INTERVAL 1 microsecond"), F.expr(f"-INTERVAL {slide}"))
+
+
 def velocity_metrics(
     df: DataFrame,
     keys: list[str],
@@ -36,17 +43,26 @@ def velocity_metrics(
     settings: Settings = DEFAULT_SETTINGS,
     window_duration: str | None = None,
     slide_duration: str | None = None,
+    together: bool = False,
 ) -> DataFrame:
     """Aggregates the velocity measures per ``keys`` and time window.
 
     Rows with a NULL time fall in no window. On a streaming DataFrame the
     watermark must already be set on ``time_col``. The result keeps the
-    window as flat ``window_start`` / ``window_end`` columns.
+    window as flat ``window_start`` / ``window_end`` columns. ``together`` says
+    that rows with equal keys lie in one partition, so nothing is shuffled.
     """
     size = window_duration or settings.window_duration
     slide = slide_duration or settings.slide_duration
-    win = F.window(time_col, size, slide)
-    grouped = df.groupBy(*keys, win.alias("window")).agg(*window_measures(settings))
+    if together:
+        placed = df.where(F.col(time_col).isNotNull()).select(
+            *keys, "amount", "isFraud", F.explode(_starts(time_col, size, slide)).alias("start")
+        )
+        grouped = placed.groupBy(*keys, "start").agg(*window_measures(settings)).withColumn(
+            "window", F.struct("start", (F.col("start") + F.expr(f"INTERVAL {size}")).alias("end"))
+        )
+    else:
+        grouped = df.groupBy(*keys, F.window(time_col, size, slide).alias("window")).agg(*window_measures(settings))
     return grouped.select(
         *keys,
         "tx_count",
@@ -72,22 +88,30 @@ def scored_velocity(
     time_col: str = "event_time",
     window_duration: str | None = None,
     slide_duration: str | None = None,
+    cluster_by: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The gold velocity table: per masked sender, type and date and window,
     the velocity measures, the score and the suspicious flag.
 
     A window that crosses midnight gives one row per date, and transfers and
-    cash-outs of one sender are scored apart.
+    cash-outs of one sender are scored apart. With ``cluster_by``, the same keys
+    in any order, the result's partitions are ranges of them, sorted.
     """
     src = silver.where(F.col(time_col).isNotNull()).withColumnRenamed("type", "transaction_type")
+    keys = ["nameOrig", "transaction_type", "transaction_date"]
+    if not src.isStreaming:
+        src = src.repartitionByRange(*cluster_by) if cluster_by else src.repartition(*keys)
     metrics = velocity_metrics(
         src,
-        ["nameOrig", "transaction_type", "transaction_date"],
+        keys,
         time_col,
         settings,
         window_duration,
         slide_duration,
+        together=not src.isStreaming,
     )
+    if cluster_by:
+        metrics = metrics.sortWithinPartitions(*cluster_by)
     return score_windows(metrics, settings).select(*VELOCITY_COLUMNS)
 
 

@@ -135,9 +135,8 @@ def silver_batch_refresh(bronze: DataFrame, table: str, settings: Settings = DEF
 
 def gold_velocity(silver: DataFrame, table: str, settings: Settings = DEFAULT_SETTINGS) -> int:
     """Builds the scored velocity table, one folder per date, clustered."""
-    scored = velocity.scored_velocity(silver, settings)
-    return write_table(scored, table, mode="overwrite", partition_by=GOLD_PARTITIONS,
-                       cluster_by=VELOCITY_CLUSTER, layer="gold",
+    scored = velocity.scored_velocity(silver, settings, cluster_by=VELOCITY_CLUSTER)
+    return write_table(scored, table, mode="overwrite", partition_by=GOLD_PARTITIONS, layer="gold",
                        comment="Per-sender sliding-window velocity with risk scores")
 
 

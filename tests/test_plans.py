@@ -6,7 +6,7 @@ import io
 import re
 
 from paylens.operators import quality, reports, velocity
-from paylens.plans import runs
+from paylens.plans import jobs, runs
 
 
 def plan(df, mode: str = "simple") -> str:
@@ -34,12 +34,19 @@ def test_silver_is_narrow_and_filters_reach_the_scan(spark, sf01):
 def test_velocity_is_one_shuffle(spark, sf01):
     text = plan(velocity.scored_velocity(runs.clean_silver(spark, sf01)))
     assert shuffles(text) == ["hashpartitioning"]
-    assert "Expand" in text and no_python(text)
+    # Rows are placed in their windows after the shuffle, so each travels once.
+    assert re.search(r"hashpartitioning\(nameOrig#\d+, transaction_type#\d+, transaction_date#\d+, ", text)
+    assert "Generate explode" in text and "Expand" not in text and no_python(text)
     # Only the columns the measures need are read.
     read = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "oldbalanceOrg" not in read and "file_time" not in read
 
 
+def test_clustered_velocity_is_one_shuffle_of_its_input(spark, sf01):
+    text = plan(velocity.scored_velocity(runs.clean_silver(spark, sf01), cluster_by=jobs.VELOCITY_CLUSTER))
+    assert shuffles(text) == ["rangepartitioning"] and text.index("Generate explode") < text.index("rangepartitioning")
+
+
 def test_daily_report_two_aggregation_levels(spark, sf01):
     text = plan(reports.daily_report(runs.clean_silver(spark, sf01)))
     assert shuffles(text) == ["hashpartitioning", "hashpartitioning"]

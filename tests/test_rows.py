@@ -256,3 +256,15 @@ def test_published_table_replaces_managed_and_staged_content(spark):
         spark.range(rows).write.parquet(ws.path(f"folder-{rows}"))
         publish_location(spark, table, ws.path(f"folder-{rows}"), layer="silver")
         assert spark.table(table).count() == rows
+
+
+def test_windows_are_the_same_before_and_after_the_shuffle(spark):
+    times = ["2025-06-01 00:00:00", "2025-06-01 00:14:59.999999", "2025-06-01 23:50:00", "2025-06-02 00:05:00.000001", None]
+    rows = [(k % 2, float(k), 1, t) for k, t in enumerate(times * 3)]
+    df = spark.createDataFrame(rows, "k long, amount double, isFraud int, at string").withColumn("at", F.col("at").cast("timestamp"))
+    for size, slide in (("1 hour", "15 minutes"), ("50 minutes", "15 minutes"), ("1 hour", "1 hour")):
+        plain, once = (
+            sorted(velocity.velocity_metrics(df.coalesce(1), ["k"], "at", window_duration=size, slide_duration=slide, together=x).collect())
+            for x in (False, True)
+        )
+        assert plain == once and len(plain) > 3
