@@ -16,6 +16,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hashed_text(account: str | Column) -> Column:
+    """What of an account ID ``hash_account`` hashes: all but upper-case ``C`` and ``M``."""
+    return F.translate(_col(account), "CM", "")
+
+
 def hash_account(account: str | Column, salt: str | None = None) -> Column:
     """Pseudonymize an account ID.
 
@@ -25,12 +30,17 @@ def hash_account(account: str | Column, salt: str | None = None) -> Column:
     is prepended before hashing; without it the digest is repeatable across
     systems, which makes short numeric IDs enumerable.
     """
-    digits = F.translate(_col(account), "CM", "")
+    digits = hashed_text(account)
     if salt:
         digits = F.concat(F.lit(salt), digits)
     return F.sha2(digits, 256)
 
 
+def short_digest(account: str | Column) -> Column:
+    """128 bits of the text's SHA-256: they tell accounts apart in a quarter of a masked ID's length."""
+    return F.unhex(F.substring(F.sha2(_col(account), 256), 1, 32))
+
+
 def event_time_from_step(step: str | Column, origin: str = DEFAULT_SETTINGS.step_origin) -> Column:
     """The start of hour ``step`` of the feed: ``origin + (step - 1)`` hours, UTC."""
     origin_ts = F.to_timestamp(F.lit(origin))

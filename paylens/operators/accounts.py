@@ -43,15 +43,16 @@ def account_balance_history(silver: DataFrame) -> DataFrame:
         F.bool_and("to_merchant").alias("to_merchant")
     )
 
-    def entries(rows: DataFrame, account: str, before: str, after: str, role: int) -> DataFrame:
-        return rows.select(
+    def entry(account: str, before: str, after: str, role: int) -> Column:
+        return F.struct(
             F.col(account).alias("account"), "event_time", F.lit(role).alias("role"),
             F.col(before).alias("before"), F.col(after).alias("balance"),
-        ).dropna(subset=["before", "balance"])
+        )
 
-    sent = entries(once, "nameOrig", "oldbalanceOrg", "newbalanceOrig", 0)
-    received = entries(once.where("NOT to_merchant"), "nameDest", "oldbalanceDest", "newbalanceDest", 1)
-    rows = sent.union(received).withColumn("hour", F.date_trunc("hour", "event_time"))
+    sent = entry("nameOrig", "oldbalanceOrg", "newbalanceOrig", 0)
+    received = F.when(~F.col("to_merchant"), entry("nameDest", "oldbalanceDest", "newbalanceDest", 1))
+    rows = once.select(F.inline(F.array_compact(F.array(sent, received)))).dropna(subset=["before", "balance"])
+    rows = rows.withColumn("hour", F.date_trunc("hour", "event_time"))
     along = (["account"], "hour", ["event_time", "role", "before", "balance"])
     rows = neighbour(rows, *along, F.struct(F.col("balance").alias("left")), "previous")
     rows = rows.withColumn("begins", F.col("previous").isNull() | (F.col("previous.left") != F.col("balance")))

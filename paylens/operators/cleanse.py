@@ -8,10 +8,12 @@ them into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import event_time_from_step, hash_account, high_value, utc_date
+from paylens.functions.columns import event_time_from_step, hash_account, hashed_text, high_value, utc_date
 from paylens.schema import ACCOUNT_COLUMNS, TRANSACTION_TYPES
 from paylens.settings import DEFAULT_SETTINGS, Settings
 
@@ -65,6 +67,18 @@ def mask_accounts(df: DataFrame, salt: str | None = None) -> DataFrame:
     return df.select(*rest, *[hash_account(c, salt).alias(c) for c in ACCOUNT_COLUMNS])
 
 
+def keyed_by_account(df: DataFrame, job: Callable[[DataFrame], DataFrame], columns: tuple[str, ...]) -> DataFrame:
+    """What ``job`` gives for masked rows, with digests computed at its end.
+
+    A digest has 64 characters, several times as many as what it is computed
+    from, and both are equal for the same rows. So clean rows with raw IDs go
+    through the job's shuffles with the text that is hashed, and ``columns`` of
+    the result are masked. The job must not store accounts.
+    """
+    keyed = df.withColumns({c: hashed_text(c) for c in ACCOUNT_COLUMNS})
+    return job(keyed).withColumns({c: hash_account(c) for c in columns})
+
+
 def enrich(df: DataFrame, settings: Settings = DEFAULT_SETTINGS, time_col: str = "event_time") -> DataFrame:
     """Adds ``transaction_date`` (UTC date of ``time_col``) and ``is_high_value``."""
     return df.withColumns(

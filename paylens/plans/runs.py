@@ -314,13 +314,14 @@ def fraud_model_scores(spark: SparkSession, data_dir: str, split: str = "2025-06
 
 def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of each sender's transactions at their full length."""
-    return accounts.activity_bursts(clean_silver(spark, data_dir))
+    clean = cleanse.filter_clean(jobs.bronze_rows(landing(spark, data_dir)))
+    return cleanse.keyed_by_account(clean, accounts.activity_bursts, ("nameOrig",))
 
 
 def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance over time, and where it doesn't continue."""
     bronze = jobs.bronze_rows(landing(spark, data_dir)).withColumn("to_merchant", investigation.is_merchant("nameDest"))
-    return accounts.account_balance_history(cleanse.clean_and_mask(bronze))
+    return cleanse.keyed_by_account(cleanse.filter_clean(bronze), accounts.account_balance_history, ("account",))
 
 
 def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,9 @@ def test_hot_key_merge_matches_brute_force(spark):
     hot = kept.where("nameOrig = 'hot'")
     assert hot.count() == 40 and {r["batch"] for r in hot.collect()} == {0}
     assert kept.count() == 40 + 240
+
+
+def test_accounts_are_masked_after_the_shuffles(spark, sf001):
+    for job in (runs.activity_bursts, runs.account_balance_history):
+        text = plan(job(spark, sf001))
+        assert "sha2(" in text and text.rindex("sha2(") < text.index("Exchange")
