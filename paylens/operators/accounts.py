@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.columns import short_digest
 from paylens.operators.investigation import delivered_once
 from paylens.operators.sequence import neighbour, running_max
 from paylens.schema import TRANSACTION_COLUMNS
@@ -104,33 +105,35 @@ def fraud_exposure(silver: DataFrame, passed_on: float = 0.85, precision: float
     A fraudulent transfer is tainted in full, any other by ``passed_on`` times
     its sender's own exposure. Transfers are summed per pair of accounts first,
     and only pairs whose sender has received money itself take part in the
-    rounds. Each round shrinks the error by ``passed_on`` at least.
+    rounds. Each round shrinks the error by ``passed_on`` at least. Accounts go
+    through the rounds by ``key``, a short digest.
     """
     fraud = F.sum(F.when(F.col("isFraud") == 1, F.col("amount")).otherwise(0.0))
-    pairs = delivered_once(silver.where("type = 'TRANSFER'")).groupBy("nameOrig", F.col("nameDest").alias("account")).agg(
-        F.sum("amount").alias("sent"), fraud.alias("fraud")
+    transfers = delivered_once(silver.where("type = 'TRANSFER'").withColumn("nameOrig", short_digest("nameOrig")))
+    pairs = transfers.groupBy("nameOrig", short_digest("nameDest").alias("key")).agg(
+        F.min("nameDest").alias("account"), F.sum("amount").alias("sent"), fraud.alias("fraud")
     )
     pairs = written(pairs, "transfers")
-    accounts = pairs.groupBy("account").agg(F.sum("sent").alias("received"), F.sum("fraud").alias("fraud_received"))
+    accounts = pairs.groupBy("key").agg(F.min("account").alias("account"), F.sum("sent").alias("received"), F.sum("fraud").alias("fraud_received"))
     accounts = written(accounts.withColumn("known", F.col("fraud_received") / F.col("received")), "recipients")
-    senders = accounts.select(F.col("account").alias("nameOrig"))
-    shares = pairs.join(senders, "nameOrig", "left_semi").join(accounts, "account").select(
-        "account", "nameOrig", (passed_on * (F.col("sent") - F.col("fraud")) / F.col("received")).alias("share")
+    senders = accounts.select(F.col("key").alias("nameOrig"))
+    shares = pairs.join(senders, "nameOrig", "left_semi").join(accounts.select("key", "received"), "key").select(
+        "key", "nameOrig", (passed_on * (F.col("sent") - F.col("fraud")) / F.col("received")).alias("share")
     )
     shares = written(shares.where("share > 0"), "transfer-shares")
-    exposure = accounts.select("account", F.col("known").alias("fraud_exposure"))
+    exposure = accounts.select("key", F.col("known").alias("fraud_exposure"))
     change = precision + 1
     while change > precision:
-        taint = shares.join(exposure.where("fraud_exposure > 0").toDF("nameOrig", "of_sender"), "nameOrig").groupBy("account").agg(
+        taint = shares.join(exposure.where("fraud_exposure > 0").toDF("nameOrig", "of_sender"), "nameOrig").groupBy("key").agg(
             F.sum(F.col("share") * F.col("of_sender")).alias("taint")
         )
-        moved = accounts.select("account", "known").join(taint, "account", "left").join(exposure, "account").select(
-            "account", (F.col("known") + F.coalesce("taint", F.lit(0.0))).alias("now"), "fraud_exposure"
+        moved = accounts.select("key", "known").join(taint, "key", "left").join(exposure, "key").select(
+            "key", (F.col("known") + F.coalesce("taint", F.lit(0.0))).alias("now"), "fraud_exposure"
         )
         moved = written(moved, "exposure")
         change = moved.agg(F.max(F.abs(F.col("now") - F.col("fraud_exposure")))).first()[0] or 0.0
-        exposure = moved.select("account", F.col("now").alias("fraud_exposure"))
-    return accounts.join(exposure, "account").select("account", "received", "fraud_received", "fraud_exposure")
+        exposure = moved.select("key", F.col("now").alias("fraud_exposure"))
+    return accounts.join(exposure, "key").select("account", "received", "fraud_received", "fraud_exposure")
 
 
 def period_report(silver: DataFrame) -> DataFrame:

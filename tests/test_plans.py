@@ -5,7 +5,7 @@ import contextlib
 import io
 import re
 
-from paylens.operators import quality, reports, velocity
+from paylens.operators import accounts, history, quality, reports, velocity
 from paylens.plans import jobs, runs
 
 
@@ -89,3 +89,10 @@ def test_accounts_are_masked_after_the_shuffles(spark, sf001):
     for job in (runs.activity_bursts, runs.account_balance_history):
         text = plan(job(spark, sf001))
         assert "sha2(" in text and text.rindex("sha2(") < text.index("Exchange")
+
+
+def test_account_jobs_shuffle_short_keys(spark, sf001):
+    text = plan(runs.fraud_exposure(spark, sf001))
+    assert "IsNotNull(key)" in text and "IsNotNull(account)" not in text  # what it joins on
+    for job, column in ((history.fraud_features, "nameOrig"), (accounts.unusual_amounts, "nameDest")):
+        assert re.search(rf"unhex\(substring\(sha2\(.*\) AS {column}#", plan(job(runs.clean_silver(spark, sf001))))
