@@ -76,7 +76,8 @@ def unusual_amounts(
     date has one quantile sketch, and sketches of consecutive dates are merged.
     Only senders with enough history for any date get sketches.
     """
-    rows = delivered_once(silver.where("event_time IS NOT NULL")).select(
+    # Recipients only tell rows apart here.
+    rows = delivered_once(silver.where("event_time IS NOT NULL").withColumn("nameDest", short_digest("nameDest"))).select(
         "nameOrig", F.to_date("event_time").alias("transaction_date"), "amount"
     )
     key = ["nameOrig", "transaction_date"]
