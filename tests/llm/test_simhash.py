@@ -5,6 +5,7 @@ import re
 
 from xxhash import xxh64_intdigest
 
+from paylens.llm import simhash
 from paylens.llm.simhash import close_parts, fingerprint_groups
 
 
@@ -65,6 +66,18 @@ def test_parts_of_close_fingerprints(spark):
         assert len(set(got.values())) == len(set(top.values())) == len({(got[m], top[m]) for m in marks})
 
 
+def test_postings_are_not_sent_to_every_task(spark, monkeypatch):
+    plans, write = {}, simhash.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(simhash, "written", noted)
+    close_parts(spark.range(100).selectExpr("xxhash64(id) AS mark"), 4).collect()
+    assert "SortMergeJoin" in plans["met-marks"] and "Broadcast" not in plans["met-marks"]
+
+
 def test_odd_rows(spark):
     rows = [(None, "one"), (None, None), (3, "one"), (3, "one"), (5, "two"), (1, ""), (7, None)]
     got = fingerprint_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id")
