@@ -331,3 +331,18 @@ def test_listener_reports_late_pairs_per_batch(spark):
     finally:
         spark.streams.removeListener(listener)
     assert sum(n for _, n in listener.recent[str(q.id)]) == 7
+
+
+def test_local_checkpoints_are_written_directly(spark):
+    key = streams.FILE_MANAGER
+    for checkpoint, used in (("/mnt/shared/chk", streams.DIRECT_FILES), ("file:///chk", streams.DIRECT_FILES), ("hdfs://store/chk", None)):
+        with streams.stream_settings(spark, checkpoint):
+            assert spark.conf.get(key, None) == used
+        assert spark.conf.get(key, None) is None
+    spark.conf.set(key, "chosen.by.the.Session")
+    try:
+        with streams.stream_settings(spark, "/mnt/shared/chk"):
+            assert spark.conf.get(key) == "chosen.by.the.Session"
+        assert spark.conf.get(key) == "chosen.by.the.Session"
+    finally:
+        spark.conf.unset(key)
