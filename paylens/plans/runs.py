@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paylens.operators import accounts, cleanse, fraud_model, history, investigation, merge, quality, reports, velocity
 from paylens.plans import jobs, pseudonyms
 from paylens.schema import (
+    ACCOUNT_COLUMNS,
     ACCOUNT_VELOCITY_COLUMNS,
     COMPACT_REPORT_COLUMNS,
     DAILY_REPORT_COLUMNS,
@@ -359,9 +360,21 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
-def _silver_with_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = jobs.bronze_rows(landing(spark, data_dir))
-    return cleanse.stamp_processing(jobs.silver_rows(bronze)).select(*jobs.SILVER_STAMPED_COLUMNS)
+def merged_silver(rows: DataFrame, dedup: bool = False) -> DataFrame:
+    """Silver rows that merging each batch of landing rows (equal ``file_time``), in order, leaves.
+
+    What can be computed from a row, its digests above all, is added after the
+    merge, so the shuffles don't carry it.
+    """
+
+    def merged(clean: DataFrame) -> DataFrame:
+        return merge.replay_insert_only(
+            clean, DEFAULT_SETTINGS.merge_keys, "file_time", null_safe=dedup, dedup=dedup, tie_break=["source_file"]
+        )
+
+    kept = cleanse.keyed_by_account(cleanse.filter_clean(cleanse.cast_flags(rows)), merged, ACCOUNT_COLUMNS)
+    stamped = cleanse.stamp_processing(cleanse.enrich(cleanse.stamp_ingestion(kept)))
+    return stamped.select(*jobs.SILVER_STAMPED_COLUMNS)
 
 
 def silver_merge(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:
@@ -373,11 +386,7 @@ def silver_merge(spark: SparkSession, data_dir: str, dedup: bool = False) -> Dat
     """
     ws = Workspace(spark)
     table = ws.table(DEFAULT_SETTINGS.silver_table)
-    rows = _silver_with_stamps(spark, data_dir)
-    kept = merge.replay_insert_only(
-        rows, DEFAULT_SETTINGS.merge_keys, "file_time", null_safe=dedup, dedup=dedup, tie_break=["source_file"]
-    )
-    tables.write_table(kept, table, mode="append", layer="silver")
+    tables.write_table(merged_silver(landing(spark, data_dir), dedup), table, mode="append", layer="silver")
     return jobs.stored(spark, table, jobs.SILVER_STAMPED_COLUMNS)
 
 

@@ -96,3 +96,9 @@ def test_account_jobs_shuffle_short_keys(spark, sf001):
     assert "IsNotNull(key)" in text and "IsNotNull(account)" not in text  # what it joins on
     for job, column in ((history.fraud_features, "nameOrig"), (accounts.unusual_amounts, "nameDest")):
         assert re.search(rf"unhex\(substring\(sha2\(.*\) AS {column}#", plan(job(runs.clean_silver(spark, sf001))))
+
+
+def test_merged_rows_are_masked_after_the_shuffles(spark, sf001):
+    for dedup in (False, True):
+        text = plan(runs.merged_silver(runs.landing(spark, sf001), dedup))
+        assert "sha2(" in text and text.rindex("sha2(") < text.index("Exchange")
