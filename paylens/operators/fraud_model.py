@@ -5,6 +5,8 @@ The label is only read while training, so scores don't depend on it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 
 from paylens.schema import TRANSACTION_TYPES
 
+#: The most rows that training keeps in one partition. It reads them whole from the cache for every level of a tree.
+TRAINING_ROWS = 200_000
+
 _MISSING = -1e9  # a value of its own, which trees can split off
 
 
@@ -41,11 +46,20 @@ def _with_features(silver: DataFrame) -> DataFrame:
     return assembler.transform(silver.withColumns(columns)).drop(*columns)
 
 
+def in_small_partitions(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """The rows, dealt anew if partitions would hold more than about ``most`` of them.
+
+    A partition of a large file holds as many rows as compress to its size.
+    """
+    needed = math.ceil(rows.count() / most)
+    return rows.repartition(needed) if needed > rows.rdd.getNumPartitions() else rows
+
+
 def train(silver: DataFrame, path: str, trees: int = 30, depth: int = 5, seed: int = 7) -> None:
     """Learns from the rows labelled 0 or 1 and stores the model under ``path``."""
     rows = _with_features(silver.where("isFraud IN (0, 1)")).select("__features", F.col("isFraud").cast("double").alias("label"))
     learner = GBTClassifier(featuresCol="__features", labelCol="label", maxIter=trees, maxDepth=depth, seed=seed)
-    learner.fit(rows).write().overwrite().save(path)
+    learner.fit(in_small_partitions(rows)).write().overwrite().save(path)
 
 
 def score(silver: DataFrame, path: str) -> DataFrame:

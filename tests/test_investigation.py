@@ -50,3 +50,11 @@ def test_erased_accounts_leave_all_layers(spark, sf01):
     assert silver.count() == jobs.silver_rows(bronze).count()
     assert spark.table(ws.table("daily_fraud_report")).agg(F.sum("total_transactions")).first()[0] == silver.count()
     assert erasure.erase_accounts(requests, rules, ws.database) == erasure.ErasedRows(0, 0)
+
+
+def test_training_rows_lie_in_small_partitions(spark):
+    rows = spark.range(1000, numPartitions=2)
+    dealt = fraud_model.in_small_partitions(rows, most=100)
+    assert dealt.rdd.getNumPartitions() == 10 and max(map(len, dealt.rdd.glom().collect())) <= 110
+    assert sorted(r[0] for r in dealt.collect()) == list(range(1000))
+    assert fraud_model.in_small_partitions(rows, most=500).rdd.getNumPartitions() == 2
