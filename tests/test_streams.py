@@ -346,3 +346,19 @@ def test_local_checkpoints_are_written_directly(spark):
         assert spark.conf.get(key) == "chosen.by.the.Session"
     finally:
         spark.conf.unset(key)
+
+
+def test_merges_broadcast_only_what_was_measured(spark, monkeypatch):
+    planned, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit, used = spark.conf.get(planned), []
+
+    def handler(batch, batch_id):
+        used.append([batch.sparkSession.conf.get(key) for key in (planned, measured)])
+
+    ws = Workspace(spark)
+    folder = local_dir(ws, "landing", "broadcasts")
+    land(folder, LATE_FILES)
+    stream = stream_landing_files(spark, folder, spark_schema(spark), "parquet", 1)
+    streams.start_silver_merge_stream(stream, handler, ws.checkpoint("merge"), trigger="once").awaitTermination()
+    assert used and all(pair == ["-1", limit] for pair in used)
+    assert spark.conf.get(planned) == limit
