@@ -3,6 +3,7 @@ checked against the batch replay of the same micro-batches."""
 
 import datetime as dt
 import os
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -348,7 +349,24 @@ def test_local_checkpoints_are_written_directly(spark):
         spark.conf.unset(key)
 
 
-def test_merges_broadcast_only_what_was_measured(spark, monkeypatch):
+def test_settings_hold_until_a_stream_has_made_its_sources(spark, monkeypatch):
+    ws = Workspace(spark)
+    folder = local_dir(ws, "landing", "sources")
+    land(folder, LATE_FILES)
+    settings, seen = streams.stream_settings, []
+
+    @contextmanager
+    def watched(*args, **others):
+        with settings(*args, **others):
+            yield
+            seen.extend(q.status["message"] for q in spark.streams.active)
+
+    monkeypatch.setattr(streams, "stream_settings", watched)
+    query, _ = run_velocity(spark, folder, ws, "velocity")
+    assert query.exception() is None and not [message for message in seen if message.startswith("Initializing")]
+
+
+def test_merges_broadcast_only_what_was_measured(spark):
     planned, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
     limit, used = spark.conf.get(planned), []
 
